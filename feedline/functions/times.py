@@ -14,8 +14,8 @@ ISO_MILLIS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def _digits(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def parse_us_time(text: Column) -> Column:
@@ -23,38 +23,34 @@ def parse_us_time(text: Column) -> Column:
 
     The match is exact: two-digit fields, a four-digit year, a 12-hour clock
     from 01 to 12 and upper-case AM or PM.  Impossible dates (30 February) are
-    null rather than clamped.
+    null rather than clamped.  One pattern check validates the shape; fields
+    are then cut at fixed positions.  Pass a column, not an expression, so the
+    text is computed once.
     """
-    p = US_TIME_PATTERN
-    ok = text.rlike(p)
-    hour12 = _part(text, p, 4)
-    pm = F.regexp_extract(text, p, 7) == F.lit("PM")
+    ok = text.rlike(US_TIME_PATTERN)
+    hour12 = _digits(text, 12, 2)
+    pm = F.substring(text, 21, 2) == F.lit("PM")
     hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    minute = _part(text, p, 5)
-    second = _part(text, p, 6)
+    minute = _digits(text, 15, 2)
+    second = _digits(text, 18, 2)
     valid = ok & hour12.between(1, 12) & (minute < 60) & (second < 60)
     ts = F.try_make_timestamp_ntz(
-        _part(text, p, 3), _part(text, p, 1), _part(text, p, 2), hour24, minute, second
+        _digits(text, 7, 4), _digits(text, 1, 2), _digits(text, 4, 2), hour24, minute, second
     )
     return F.when(valid, ts)
 
 
 def parse_iso_millis(text: Column) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss.SSSZ`` into a zoneless UTC timestamp, or null."""
-    p = ISO_MILLIS_PATTERN
-    ok = text.rlike(p)
-    hour = _part(text, p, 4)
-    minute = _part(text, p, 5)
-    second = _part(text, p, 6)
-    millis = _part(text, p, 7)
-    secs = (second.cast("decimal(8,6)") + millis.cast("decimal(8,6)") / F.lit(1000)).cast(
-        "decimal(8,6)"
-    )
+    ok = text.rlike(ISO_MILLIS_PATTERN)
+    hour = _digits(text, 12, 2)
+    minute = _digits(text, 15, 2)
+    second = _digits(text, 18, 2)
     valid = ok & (hour < 24) & (minute < 60) & (second < 60)
-    ts = F.try_make_timestamp_ntz(
-        _part(text, p, 1), _part(text, p, 2), _part(text, p, 3), hour, minute, secs
+    whole = F.try_make_timestamp_ntz(
+        _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2), hour, minute, second
     )
-    return F.when(valid, ts)
+    return F.when(valid, F.timestamp_add("MILLISECOND", _digits(text, 21, 3), whole))
 
 
 def as_utc_ntz(ts: Column) -> Column:

@@ -96,8 +96,8 @@ def parse_crime_lines(df: DataFrame, line_col: str = "line", now: Column | None
     """
     now = as_utc_ntz(F.current_timestamp()) if now is None else now
     line = F.col(line_col)
-    fields = leading_fields(line, N_FIELDS)
-    staged = df.withColumn("_fields", fields)
+    # Stage 1: split once.  Stage 2: type every field once.  Stage 3: decide.
+    staged = df.withColumn("_fields", leading_fields(line, N_FIELDS))
 
     def f(i: int) -> Column:
         return F.col("_fields")[i]
@@ -112,27 +112,30 @@ def parse_crime_lines(df: DataFrame, line_col: str = "line", now: Column | None
     typed["domestic"] = _strict_bool(f(9))
     typed["updated_on"] = parse_us_time(f(18))
     typed["date"] = F.coalesce(parse_us_time(f(2)), now)
-    ward_int = F.coalesce(_strict_int(f(12)), F.lit(WARD_DEFAULT))
+    typed["ward"] = F.coalesce(_strict_int(f(12)), F.lit(WARD_DEFAULT))
     for pos, name in ((15, "x_coordinate"), (16, "y_coordinate"), (19, "latitude"), (20, "longitude")):
         typed[name] = F.coalesce(_strict_double(f(pos)), F.lit(COORDINATE_DEFAULT))
+    staged = staged.select("*", *[typed[name].alias("_t_" + name) for name in CRIME_COLUMNS])
 
+    def t(name: str) -> Column:
+        return F.col("_t_" + name)
+
+    ward_fits = t("ward").between(SMALLINT_MIN, SMALLINT_MAX)
     reason = (
         F.when(line.isNull(), F.lit("null_body"))
         .when(~is_csv_record(line), F.lit("not_csv"))
         .when(F.col("_fields").isNull(), F.lit("too_few_fields"))
-        .when(typed["id"].isNull(), F.lit("bad_id"))
-        .when(typed["arrest"].isNull(), F.lit("bad_arrest"))
-        .when(typed["domestic"].isNull(), F.lit("bad_domestic"))
-        .when(typed["year"].isNull(), F.lit("bad_year"))
-        .when(typed["updated_on"].isNull(), F.lit("bad_updated_on"))
-        .when(~ward_int.between(SMALLINT_MIN, SMALLINT_MAX), F.lit("ward_range"))
+        .when(t("id").isNull(), F.lit("bad_id"))
+        .when(t("arrest").isNull(), F.lit("bad_arrest"))
+        .when(t("domestic").isNull(), F.lit("bad_domestic"))
+        .when(t("year").isNull(), F.lit("bad_year"))
+        .when(t("updated_on").isNull(), F.lit("bad_updated_on"))
+        .when(~ward_fits, F.lit("ward_range"))
     )
-    typed["ward"] = F.when(ward_int.between(SMALLINT_MIN, SMALLINT_MAX), ward_int.cast("smallint"))
-
     staged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     out = [F.col(c) for c in df.columns]
-    out += [F.when(ok, typed[name].cast(dtype)).alias(name) for name, dtype, _ in CRIME_FIELDS]
+    out += [F.when(ok, t(name).cast(dtype)).alias(name) for name, dtype, _ in CRIME_FIELDS]
     out += [now.alias("created_at"), F.col("reject_reason")]
     return staged.select(*out)
 
