@@ -52,3 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     jsc = spark.sparkContext._jsc.sc()
     if not jsc.getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def output_dir(spark: SparkSession, label: str, out_dir: str | None) -> str:
+    """``out_dir`` when given, else a fresh folder for this run under the shared folder."""
+    return out_dir.rstrip("/") if out_dir else fresh_dir(spark, label)

@@ -126,3 +126,53 @@ def write_jdbc(
     if num_partitions:
         writer = writer.option("numPartitions", str(num_partitions))
     writer.jdbc(url, table, properties=properties or {})
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
+
+    Other partitions of the table stay as they are, so reloading one source
+    file (one partition) twice leaves one copy of its rows.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def list_versions(spark: SparkSession, path: str, prefix: str = "version=") -> list[int]:
+    """Numbers of the ``<prefix><n>`` folders directly under ``path`` (driver-side listing)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            tail = name[len(prefix):]
+            if tail.isdigit():
+                found.append(int(tail))
+    return sorted(found)
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write a complete snapshot as ``path/version=<n>``; readers take the highest."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={int(version)}")
+
+
+def read_latest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete snapshot written by ``write_version``, or None."""
+    versions = list_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
