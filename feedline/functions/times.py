@@ -58,17 +58,18 @@ def as_utc_ntz(ts: Column) -> Column:
     return ts.cast("timestamp_ntz")
 
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_micros(ts_ntz: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zoneless timestamp."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts_ntz)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz)
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """Zoneless timestamp ``micros`` microseconds after 1970-01-01 00:00."""
-    return F.timestamp_add("MICROSECOND", micros, EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def chunk_start(ts_ntz: Column, days: int = 7) -> Column:
