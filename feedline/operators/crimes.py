@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedline.functions.csv_fields import is_csv_record, leading_fields
 from feedline.functions.text import NULL_BODY_TEXT, utf8_text
 from feedline.functions.times import as_utc_ntz, parse_us_time
+from feedline.operators.compute_once import compute_once
 
 # The 22 CSV fields of an incident record, in file order, with their rule:
 #   required  - a bad value rejects the record
@@ -137,7 +138,7 @@ def parse_crime_lines(df: DataFrame, line_col: str = "line", now: Column | None
     out = [F.col(c) for c in df.columns]
     out += [F.when(ok, t(name).cast(dtype)).alias(name) for name, dtype, _ in CRIME_FIELDS]
     out += [now.alias("created_at"), F.col("reject_reason")]
-    return staged.select(*out)
+    return compute_once(staged.select(*out))
 
 
 def crime_message_records(messages: DataFrame, clock: str | None = "msg_ts") -> DataFrame:

@@ -16,6 +16,7 @@ from feedline.functions.bytes_profile import byte_counts
 from feedline.functions.gzip_codec import DEFAULT_MAX_BYTES, unpack_payload
 from feedline.functions.text import NULL_BODY_TEXT, utf8_text
 from feedline.functions.times import as_utc_ntz, parse_iso_millis
+from feedline.operators.compute_once import compute_once
 
 # Reject reasons in the order the rules are checked.
 LOG_REJECT_REASONS = ["null_body", "not_json", "missing_field", "bad_payload", "bad_time"]
@@ -85,7 +86,7 @@ def parse_log_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
     decided = timed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    return decided.select(
+    return compute_once(decided.select(
         *[F.col(c) for c in df.columns],
         F.coalesce(F.col("body"), F.lit(NULL_BODY_TEXT)).alias("body"),
         F.when(ok, F.col("_key_text")).alias("envelope_key"),
@@ -93,7 +94,7 @@ def parse_log_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(ok, F.col("_ingested")).alias("ingested"),
         F.when(ok, ints.cast("array<tinyint>")).alias("payload"),
         "reject_reason",
-    )
+    ))
 
 
 def enrich_logs(envelopes: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
