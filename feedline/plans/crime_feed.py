@@ -305,3 +305,38 @@ def feed_body_decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).select(F.lit(topic).alias("topic"), "messages", "null_bodies", "invalid_utf8")
 
     return profile("crime_feed", "crime").unionByName(profile("log_feed", "log"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for jobs whose
+# result plain SQL can state; the tests compare the jobs with it.
+
+RECAPTURED_MESSAGES_SQL = """
+SELECT msg_partition, msg_offset, count(*) AS copies
+FROM crime_feed
+GROUP BY msg_partition, msg_offset
+HAVING count(*) >= 2
+"""
+
+CRIME_OFFSET_GAPS_SQL = """
+WITH offs AS (SELECT DISTINCT msg_partition, msg_offset FROM crime_feed),
+     prev AS (
+       SELECT msg_partition, msg_offset,
+              lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS before
+       FROM offs)
+SELECT msg_partition, before + 1 AS gap_start, msg_offset - 1 AS gap_end,
+       msg_offset - before - 1 AS missing
+FROM prev
+WHERE msg_offset > before + 1
+"""
+
+REPEATED_BODIES_SQL = """
+WITH msgs AS (
+  SELECT msg_partition, msg_offset, any_value(msg_ts) AS msg_ts, any_value(value) AS value
+  FROM crime_feed GROUP BY msg_partition, msg_offset)
+SELECT value AS body, count(*) AS copies,
+       timezone('UTC', min(msg_ts)) AS first_ts, timezone('UTC', max(msg_ts)) AS last_ts
+FROM msgs
+WHERE value IS NOT NULL
+GROUP BY value
+HAVING count(*) >= 2
+"""

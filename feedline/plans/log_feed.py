@@ -241,3 +241,29 @@ def assign_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     acc = env.where(F.col("reject_reason").isNull()).select(*MESSAGE_KEY)
     return assign_ids(acc, MESSAGE_KEY).select(*MESSAGE_KEY, "id")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for jobs whose
+# result plain SQL can state; the tests compare the jobs with it.
+
+LOG_OFFSET_GAPS_SQL = """
+WITH offs AS (SELECT DISTINCT msg_partition, msg_offset FROM log_feed),
+     prev AS (
+       SELECT msg_partition, msg_offset,
+              lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS before
+       FROM offs)
+SELECT msg_partition, before + 1 AS gap_start, msg_offset - 1 AS gap_end,
+       msg_offset - before - 1 AS missing
+FROM prev
+WHERE msg_offset > before + 1
+"""
+
+PARTITION_HOURLY_THROUGHPUT_SQL = """
+WITH msgs AS (
+  SELECT msg_partition, msg_offset, any_value(msg_ts) AS msg_ts, any_value(value) AS value
+  FROM log_feed GROUP BY msg_partition, msg_offset)
+SELECT msg_partition, date_trunc('hour', timezone('UTC', msg_ts)) AS hour,
+       count(*) AS messages, sum(coalesce(octet_length(value), 0)) AS body_bytes
+FROM msgs
+GROUP BY msg_partition, date_trunc('hour', timezone('UTC', msg_ts))
+"""

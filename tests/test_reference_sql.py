@@ -1,0 +1,41 @@
+"""Jobs compared with plain SQL run by DuckDB over the same tables."""
+
+import datetime as dt
+
+import duckdb
+import pytest
+
+from feedline.plans import crime_export, crime_feed, layouts, log_feed
+
+CASES = [
+    (crime_feed.crime_feed_recaptures, crime_feed.RECAPTURED_MESSAGES_SQL),
+    (crime_feed.crime_feed_offset_gaps, crime_feed.CRIME_OFFSET_GAPS_SQL),
+    (crime_feed.crime_message_replays, crime_feed.REPEATED_BODIES_SQL),
+    (log_feed.log_feed_offset_gaps, log_feed.LOG_OFFSET_GAPS_SQL),
+    (log_feed.log_partition_throughput, log_feed.PARTITION_HOURLY_THROUGHPUT_SQL),
+    (crime_export.replay_crime_archive, crime_export.REPLAYED_LINES_SQL),
+    (layouts.replay_crime_archive, crime_export.REPLAYED_LINES_SQL),
+]
+
+
+def normal(value):
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def duck(tables, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("crime_feed", "crime_export", "log_feed", "log_files"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("job, sql", CASES, ids=lambda c: getattr(c, "__name__", "sql"))
+def test_job_matches_reference_sql(spark, sf001, job, sql):
+    got = sorted(tuple(normal(v) for v in r) for r in job(spark, sf001).collect())
+    want = sorted(tuple(normal(v) for v in r) for r in duck(sf001, sql))
+    assert got == want
