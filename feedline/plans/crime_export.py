@@ -93,3 +93,11 @@ REPLAYED_LINES_SQL = """
 SELECT file_name, line_no, CAST(pass AS INTEGER) AS pass, encode(line) AS value
 FROM crime_export, range(1, 10) AS passes(pass)
 """
+
+
+def archive_file_records(spark: SparkSession, paths, now=None) -> DataFrame:
+    """Parse lines read straight from compressed export files (see ``read_archive_lines``)."""
+    from feedline.sources.archives import read_archive_lines
+
+    use_utc(spark)
+    return C.parse_crime_lines(read_archive_lines(spark, paths), "line", _now(now))

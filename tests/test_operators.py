@@ -117,3 +117,28 @@ def test_log_tree_lines(spark):
     )
     utf8 = log_tree_lines(df.where(F.col("path") == "/t/nested/_hidden"), "UTF-8").collect()
     assert utf8[0]["line"] == "caf�"
+
+
+def test_archive_lines_are_numbered_per_file(spark, scratch_dir):
+    import bz2
+    import gzip as gz
+
+    from feedline.sources.archives import read_archive_lines
+
+    # Made-up export files for the test; the bz2 one is large enough to split.
+    small = ["ID,Case Number", "1,A", "", "2,B\r", "3,C"]
+    big = [f"{i},CASE{i:07d},some text with, commas and more text to fill the block" for i in range(60000)]
+    with gz.open(f"{scratch_dir}/a.csv.gz", "wt") as fh:
+        fh.write("\n".join(small) + "\n")
+    with bz2.open(f"{scratch_dir}/b.csv.bz2", "wt") as fh:
+        fh.write("\n".join(big) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_archive_lines(spark, [f"{scratch_dir}/a.csv.gz", f"{scratch_dir}/b.csv.bz2"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
+    assert by_file["a.csv.gz"] == {1: "ID,Case Number", 2: "1,A", 3: "", 4: "2,B", 5: "3,C"}
+    assert by_file["b.csv.bz2"] == {i + 1: line for i, line in enumerate(big)}
