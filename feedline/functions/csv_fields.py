@@ -42,12 +42,12 @@ def leading_fields(line: Column, n: int) -> Column:
     Null when the record is malformed or has fewer than ``n`` fields; extra
     fields are ignored.  Empty fields are ''.
     """
-    pattern = _leading_fields(n)
-    matched = line.rlike(pattern)
-    head = F.regexp_extract(line, pattern, 1)
+    # The first n fields hold n-1 commas, so a match is never empty and one
+    # extraction both tests and captures.
+    head = F.regexp_extract(line, _leading_fields(n), 1)
     raw = F.slice(F.regexp_extract_all(head, F.lit(_FIELD_TOKEN), 1), 1, n)
     fields = F.transform(raw, lambda f: strip_nul(_unquote(f)))
-    return F.when(matched, fields)
+    return F.when(head != "", fields)
 
 
 def _unquote(field: Column) -> Column:

@@ -124,7 +124,9 @@ def parse_crime_lines(df: DataFrame, line_col: str = "line", now: Column | None
     ward_fits = t("ward").between(SMALLINT_MIN, SMALLINT_MAX)
     reason = (
         F.when(line.isNull(), F.lit("null_body"))
-        .when(~is_csv_record(line), F.lit("not_csv"))
+        # A record with 22 leading fields is well-formed, so the full CSV check
+        # only runs on lines that failed the split.
+        .when(F.col("_fields").isNull() & ~is_csv_record(line), F.lit("not_csv"))
         .when(F.col("_fields").isNull(), F.lit("too_few_fields"))
         .when(t("id").isNull(), F.lit("bad_id"))
         .when(t("arrest").isNull(), F.lit("bad_arrest"))
