@@ -4,7 +4,8 @@
 with at least p% of the group's values at or below it) with a distributed
 prefix sum:
 
-1. count equal values per (group, value) with map-side combining;
+1. count equal values per (group, value) with map-side combining, and
+   checkpoint those counts into the shared folder;
 2. range-partition those counts by (group, value), so a hot group spreads
    over many tasks;
 3. number each partition's slice of a group locally and add the totals of
@@ -22,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedline.session import ensure_checkpoint_dir
+
 
 def _name(p: float) -> str:
     return "p" + (str(int(p)) if float(p).is_integer() else str(p).replace(".", "_"))
@@ -43,13 +46,16 @@ def exact_percentiles(
     names = list(names) if names else [_name(p) for p in percents]
     spark = df.sparkSession
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (
+    ensure_checkpoint_dir(spark)
+    # Range partitioning samples its input in a separate pass; checkpointing
+    # the per-value counts keeps that pass from recomputing everything upstream.
+    grouped = (
         df.where(F.col(value).isNotNull())
         .groupBy(group, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
-        .repartitionByRange(nparts, group, value)
-        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
+    counts = grouped.repartitionByRange(nparts, group, value).withColumn("_part", F.spark_partition_id())
     # Running count inside each (partition, group) slice; a slice is bounded
     # by the partition size, so this window never holds a whole hot group.
     local = Window.partitionBy("_part", group).orderBy(value).rowsBetween(
