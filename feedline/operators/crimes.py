@@ -88,12 +88,17 @@ def _strict_double(text: Column) -> Column:
     return F.when(text.rlike(DOUBLE_TEXT), text.try_cast("double"))
 
 
-def parse_crime_lines(df: DataFrame, line_col: str = "line", now: Column | None = None) -> DataFrame:
+def parse_crime_lines(
+    df: DataFrame, line_col: str = "line", now: Column | None = None, *, location_from: str = "location"
+) -> DataFrame:
     """Add the 22 typed crime columns, ``created_at`` and ``reject_reason``.
 
     ``line`` is the decoded message text (null for a null body).  ``now`` is the
     clock used for a bad ``date`` and for ``created_at``; it defaults to the
-    current time.  Typed columns are null on rejected rows.
+    current time.  Typed columns are null on rejected rows.  By default
+    ``location`` holds the parsed location field; ``location_from=
+    "location_description"`` stores the location description there instead,
+    as older loads of the crimes table did.
     """
     now = as_utc_ntz(F.current_timestamp()) if now is None else now
     line = F.col(line_col)
@@ -114,6 +119,7 @@ def parse_crime_lines(df: DataFrame, line_col: str = "line", now: Column | None
     typed["updated_on"] = parse_us_time(f(18))
     typed["date"] = F.coalesce(parse_us_time(f(2)), now)
     typed["ward"] = F.coalesce(_strict_int(f(12)), F.lit(WARD_DEFAULT))
+    typed["location"] = typed[location_from]
     for pos, name in ((15, "x_coordinate"), (16, "y_coordinate"), (19, "latitude"), (20, "longitude")):
         typed[name] = F.coalesce(_strict_double(f(pos)), F.lit(COORDINATE_DEFAULT))
     staged = staged.select("*", *[typed[name].alias("_t_" + name) for name in CRIME_COLUMNS])

@@ -134,3 +134,9 @@ def test_message_records_decode_bytes_and_keep_raw(spark):
     assert not rows[2]["accepted"] and rows[2]["raw"] == "wat" and rows[2]["reject_reason"] == "null_body"
     letters = C.dead_letters(C.crime_message_records(df)).collect()
     assert [(r["failure"], r["created_at"]) for r in letters] == [("wat", dt.datetime(2024, 1, 3))]
+
+
+def test_location_can_mirror_the_description(spark):
+    df = spark.createDataFrame([(0, line())], "n int, line string")
+    r = C.parse_crime_lines(df, "line", F.lit(NOW).cast("timestamp_ntz"), location_from="location_description").first()
+    assert r["location"] == "STREET"
