@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedline.functions.gzip_codec import DEFAULT_MAX_BYTES, LEGACY_MAX_BYTES
 from feedline.functions.levels import log_level
 from feedline.functions.text import utf8_length
-from feedline.functions.times import chunk_start, epoch_micros, from_epoch_micros, seconds_between
+from feedline.functions.times import epoch_micros, from_epoch_micros, seconds_between
 from feedline.operators import logs as L
 from feedline.operators.gaps import offset_gaps
 from feedline.operators.ids import assign_ids
