@@ -70,21 +70,18 @@ def replay_crime_archive(spark: SparkSession, tables_dir: str, passes: int = REP
 def crime_replay_equivalence(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Load the replayed messages and summarise each distinct accepted line.
 
-    The replay is decoded and parsed exactly as topic messages are, then
-    grouped by line text (map-side combined, so a line repeated a million
-    times costs one partial row per task).  ``copies`` must equal 9 times the
+    The replay is decoded exactly as topic messages are and grouped by line
+    text first (map-side combined, so a line repeated a million times costs one
+    partial row per task).  Parsing depends only on the text and the clock, so
+    each distinct text is then parsed once.  ``copies`` must equal 9 times the
     export lines holding the text, and the crime columns must match the direct
     backfill of that line.
     """
     use_utc(spark)
     msgs = replay_crime_archive(spark, tables_dir).select(utf8_text(F.col("value")).alias("line"))
-    recs = C.accepted(C.parse_crime_lines(msgs, "line", _now(now)))
-    return recs.groupBy("line").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("id").alias("id"),
-        F.min("district").alias("district"),
-        F.min("updated_on").alias("updated_on"),
-    )
+    texts = msgs.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+    recs = C.accepted(C.parse_crime_lines(texts, "line", _now(now)))
+    return recs.select("line", "copies", "id", "district", "updated_on")
 
 
 # Reference SQL (DuckDB, tables as views under their names): every export line
