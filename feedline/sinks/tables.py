@@ -106,6 +106,19 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", "true").option("quoteAll", "false").csv(path)
 
 
+def without_nul(df: DataFrame) -> DataFrame:
+    """Remove NUL characters from every string column (databases such as
+    PostgreSQL cannot store them in text)."""
+    return df.select(
+        *[
+            F.replace(F.col(f.name), F.lit("\u0000"), F.lit("")).alias(f.name)
+            if f.dataType.typeName() == "string"
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def write_jdbc(
     df: DataFrame,
     url: str,
@@ -114,15 +127,19 @@ def write_jdbc(
     *,
     batch_size: int = 5000,
     num_partitions: int | None = None,
+    strip_nul: bool = True,
 ) -> None:
     """Append rows to an existing database table with batched, typed inserts.
 
     Nothing is created: the table must exist.  Each task opens one connection
     and sends ``batch_size`` rows per round trip; ``num_partitions`` caps the
     concurrent connections.  Columns the database fills itself (such as a
-    serial id) are simply left out of ``df``.
+    serial id) are simply left out of ``df``.  NULs are removed from text
+    unless ``strip_nul`` is False.  For PostgreSQL, add
+    ``reWriteBatchedInserts=true`` to the URL to send multi-row inserts.
     """
-    writer = df.write.mode("append").option("batchsize", str(batch_size))
+    out = without_nul(df) if strip_nul else df
+    writer = out.write.mode("append").option("batchsize", str(batch_size))
     if num_partitions:
         writer = writer.option("numPartitions", str(num_partitions))
     writer.jdbc(url, table, properties=properties or {})
