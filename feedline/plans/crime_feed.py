@@ -340,3 +340,70 @@ WHERE value IS NOT NULL
 GROUP BY value
 HAVING count(*) >= 2
 """
+
+# The incident field rules restated in DuckDB SQL (RE2 patterns), sharing no
+# code with the Spark parse.  Bodies that are not valid UTF-8 are read through
+# DuckDB's escaped blob text with quotes, CR, LF, NUL and backslashes restored,
+# so every byte that matters to the CSV grammar is where it was.
+_PARSED_MESSAGES_CTE = r"""
+WITH msgs AS (
+  SELECT msg_partition, msg_offset, any_value(value) AS value
+  FROM crime_feed GROUP BY msg_partition, msg_offset),
+txt AS (
+  SELECT msg_partition, msg_offset, value IS NULL AS null_body,
+         coalesce(try(decode(value)),
+                  replace(replace(replace(replace(replace(CAST(value AS VARCHAR),
+                    '\x22', '"'), '\x0D', chr(13)), '\x0A', chr(10)), '\x00', chr(0)), '\x5C', '\')) AS line
+  FROM msgs),
+heads AS (
+  SELECT *,
+    regexp_matches(line, '^(?:"(?:[^"]|"")*"|[^,"\r\n]*)(?:,(?:"(?:[^"]|"")*"|[^,"\r\n]*))*(?:[\r\n]|$)') AS valid_csv,
+    regexp_extract(line, '^((?:"(?:[^"]|"")*"|[^,"\r\n]*)(?:,(?:"(?:[^"]|"")*"|[^,"\r\n]*)){21})(?:,(?:"(?:[^"]|"")*"|[^,"\r\n]*))*(?:[\r\n]|$)', 1) AS head
+  FROM txt),
+fields AS (
+  SELECT *,
+    list_transform(
+      list_slice(regexp_extract_all(head, '("(?:[^"]|"")*"|[^,"]*)(?:,|$)', 1), 1, 22),
+      lambda x: replace(CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END, chr(0), '')
+    ) AS f
+  FROM heads),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS id,
+    lower(f[9]) AS arrest_text, lower(f[10]) AS domestic_text,
+    CASE WHEN regexp_full_match(f[18], '[+-]?[0-9]+') THEN TRY_CAST(f[18] AS INTEGER) END AS year,
+    CASE WHEN regexp_full_match(f[19], '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)')
+          AND CAST(f[19][12:13] AS INTEGER) BETWEEN 1 AND 12
+          AND CAST(f[19][15:16] AS INTEGER) < 60 AND CAST(f[19][18:19] AS INTEGER) < 60
+         THEN try(make_timestamp(CAST(f[19][7:10] AS BIGINT), CAST(f[19][1:2] AS BIGINT), CAST(f[19][4:5] AS BIGINT),
+                                 CAST(f[19][12:13] AS BIGINT) % 12 + CASE WHEN f[19][21:22] = 'PM' THEN 12 ELSE 0 END,
+                                 CAST(f[19][15:16] AS BIGINT), CAST(f[19][18:19] AS DOUBLE))) END AS updated_on,
+    coalesce(CASE WHEN regexp_full_match(f[13], '[+-]?[0-9]+') THEN TRY_CAST(f[13] AS INTEGER) END, -1) AS ward,
+    f[12] AS district
+  FROM fields),
+decided AS (
+  SELECT *,
+    CASE WHEN null_body THEN 'null_body'
+         WHEN NOT valid_csv THEN 'not_csv'
+         WHEN head = '' THEN 'too_few_fields'
+         WHEN id IS NULL THEN 'bad_id'
+         WHEN arrest_text NOT IN ('true', 'false') THEN 'bad_arrest'
+         WHEN domestic_text NOT IN ('true', 'false') THEN 'bad_domestic'
+         WHEN year IS NULL THEN 'bad_year'
+         WHEN updated_on IS NULL THEN 'bad_updated_on'
+         WHEN ward NOT BETWEEN -32768 AND 32767 THEN 'ward_range'
+    END AS reason
+  FROM typed)
+"""
+
+DISTRICT_TOTALS_SQL = _PARSED_MESSAGES_CTE + """
+SELECT district, count(*) AS crime_count, sum(ward) AS ward_sum
+FROM decided WHERE reason IS NULL
+GROUP BY district
+"""
+
+REJECT_REASON_COUNTS_SQL = _PARSED_MESSAGES_CTE + """
+SELECT reason, count(*) AS messages
+FROM decided WHERE reason IS NOT NULL
+GROUP BY reason
+"""

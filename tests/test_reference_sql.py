@@ -15,6 +15,8 @@ CASES = [
     (log_feed.log_partition_throughput, log_feed.PARTITION_HOURLY_THROUGHPUT_SQL),
     (crime_export.replay_crime_archive, crime_export.REPLAYED_LINES_SQL),
     (layouts.replay_crime_archive, crime_export.REPLAYED_LINES_SQL),
+    (crime_feed.district_totals, crime_feed.DISTRICT_TOTALS_SQL),
+    (crime_feed.crime_reject_reasons, crime_feed.REJECT_REASON_COUNTS_SQL),
 ]
 
 
@@ -39,3 +41,18 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     got = sorted(tuple(normal(v) for v in r) for r in job(spark, sf001).collect())
     want = sorted(tuple(normal(v) for v in r) for r in duck(sf001, sql))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_incident_parse_matches_reference_sql_on_other_tables(spark, folder):
+    import os
+
+    from conftest import data_root
+
+    tables = os.path.join(data_root(), folder)
+    if not os.path.isdir(tables):
+        pytest.skip("table folder absent")
+    for job, sql in ((crime_feed.district_totals, crime_feed.DISTRICT_TOTALS_SQL),
+                     (crime_feed.crime_reject_reasons, crime_feed.REJECT_REASON_COUNTS_SQL)):
+        got = sorted(tuple(r) for r in job(spark, tables).collect())
+        assert got == sorted(duck(tables, sql))
