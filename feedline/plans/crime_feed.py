@@ -347,10 +347,10 @@ HAVING count(*) >= 2
 # so every byte that matters to the CSV grammar is where it was.
 _PARSED_MESSAGES_CTE = r"""
 WITH msgs AS (
-  SELECT msg_partition, msg_offset, any_value(value) AS value
+  SELECT msg_partition, msg_offset, any_value(value) AS value, timezone('UTC', any_value(msg_ts)) AS msg_ts
   FROM crime_feed GROUP BY msg_partition, msg_offset),
 txt AS (
-  SELECT msg_partition, msg_offset, value IS NULL AS null_body,
+  SELECT msg_partition, msg_offset, msg_ts, value IS NULL AS null_body,
          coalesce(try(decode(value)),
                   replace(replace(replace(replace(replace(CAST(value AS VARCHAR),
                     '\x22', '"'), '\x0D', chr(13)), '\x0A', chr(10)), '\x00', chr(0)), '\x5C', '\')) AS line
@@ -379,7 +379,7 @@ typed AS (
                                  CAST(f[19][12:13] AS BIGINT) % 12 + CASE WHEN f[19][21:22] = 'PM' THEN 12 ELSE 0 END,
                                  CAST(f[19][15:16] AS BIGINT), CAST(f[19][18:19] AS DOUBLE))) END AS updated_on,
     coalesce(CASE WHEN regexp_full_match(f[13], '[+-]?[0-9]+') THEN TRY_CAST(f[13] AS INTEGER) END, -1) AS ward,
-    f[12] AS district
+    f[12] AS district, f[6] AS primary_type
   FROM fields),
 decided AS (
   SELECT *,
@@ -407,3 +407,28 @@ SELECT reason, count(*) AS messages
 FROM decided WHERE reason IS NOT NULL
 GROUP BY reason
 """
+
+_CURRENT_VERSIONS_CTE = _PARSED_MESSAGES_CTE + """,
+current AS (
+  SELECT id,
+         arg_max({'district': district, 'primary_type': primary_type, 'year': year,
+                  'arrest': arrest_text = 'true', 'domestic': domestic_text = 'true'},
+                 {'u': updated_on, 't': msg_ts, 'p': msg_partition, 'o': msg_offset}) AS v
+  FROM decided WHERE reason IS NULL
+  GROUP BY id)
+"""
+
+TYPE_YEAR_COUNTS_SQL = _CURRENT_VERSIONS_CTE + """
+SELECT v.primary_type AS primary_type, v.year AS year, count(*) AS crimes,
+       count(*) FILTER (WHERE v.arrest) AS arrests, count(*) FILTER (WHERE v.domestic) AS domestic
+FROM current
+GROUP BY v.primary_type, v.year
+"""
+
+ARREST_RATE_SQL = _CURRENT_VERSIONS_CTE + """
+SELECT v.district AS district, v.primary_type AS primary_type, count(*) AS crimes,
+       count(*) FILTER (WHERE v.arrest) AS arrests,
+       CAST(count(*) FILTER (WHERE v.arrest) AS DOUBLE) / count(*) AS arrest_rate
+FROM current
+GROUP BY v.district, v.primary_type
+"""

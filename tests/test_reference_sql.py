@@ -17,6 +17,8 @@ CASES = [
     (layouts.replay_crime_archive, crime_export.REPLAYED_LINES_SQL),
     (crime_feed.district_totals, crime_feed.DISTRICT_TOTALS_SQL),
     (crime_feed.crime_reject_reasons, crime_feed.REJECT_REASON_COUNTS_SQL),
+    (crime_feed.crime_type_year_counts, crime_feed.TYPE_YEAR_COUNTS_SQL),
+    (crime_feed.arrest_rate_by_district_type, crime_feed.ARREST_RATE_SQL),
 ]
 
 
@@ -53,6 +55,8 @@ def test_incident_parse_matches_reference_sql_on_other_tables(spark, folder):
     if not os.path.isdir(tables):
         pytest.skip("table folder absent")
     for job, sql in ((crime_feed.district_totals, crime_feed.DISTRICT_TOTALS_SQL),
-                     (crime_feed.crime_reject_reasons, crime_feed.REJECT_REASON_COUNTS_SQL)):
+                     (crime_feed.crime_reject_reasons, crime_feed.REJECT_REASON_COUNTS_SQL),
+                     (crime_feed.crime_type_year_counts, crime_feed.TYPE_YEAR_COUNTS_SQL),
+                     (crime_feed.arrest_rate_by_district_type, crime_feed.ARREST_RATE_SQL)):
         got = sorted(tuple(r) for r in job(spark, tables).collect())
         assert got == sorted(duck(tables, sql))
