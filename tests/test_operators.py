@@ -142,3 +142,29 @@ def test_archive_lines_are_numbered_per_file(spark, scratch_dir):
         by_file.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
     assert by_file["a.csv.gz"] == {1: "ID,Case Number", 2: "1,A", 3: "", 4: "2,B", 5: "3,C"}
     assert by_file["b.csv.bz2"] == {i + 1: line for i, line in enumerate(big)}
+
+
+def test_text_sent_to_databases_has_no_nul(spark):
+    from feedline.sinks.tables import without_nul
+
+    df = spark.createDataFrame([("a\u0000b", 1, "\u0000")], "x string, n int, y string")
+    assert without_nul(df).first() == ("ab", 1, "")
+
+
+def test_log_files_read_from_a_folder_tree(spark, scratch_dir):
+    import os
+
+    from feedline.sources.log_tree import read_log_files
+
+    os.makedirs(f"{scratch_dir}/tree/app/nested", exist_ok=True)
+    with open(f"{scratch_dir}/tree/app/a.log", "wb") as fh:
+        fh.write(b"one\r\ntwo\n")
+    with open(f"{scratch_dir}/tree/app/nested/b.log", "wb") as fh:
+        fh.write(b"caf\xe9")
+    files = read_log_files(spark, f"{scratch_dir}/tree")
+    rows = sorted((r["path"], r["line_no"], r["line"]) for r in log_tree_lines(files).collect())
+    assert rows == [
+        (f"{scratch_dir}/tree/app/a.log", 1, "one"),
+        (f"{scratch_dir}/tree/app/a.log", 2, "two"),
+        (f"{scratch_dir}/tree/app/nested/b.log", 1, "café"),
+    ]
