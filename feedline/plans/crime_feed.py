@@ -307,6 +307,33 @@ def feed_body_decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile("crime_feed", "crime").unionByName(profile("log_feed", "log"))
 
 
+def crime_partition_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crime topic partition and broker day: distinct messages, body bytes,
+    null bodies and rejected messages.
+
+    Shows whether producers spread load evenly over partitions and which
+    partitions carry bad input.  Volume and rejects are two partial
+    aggregates over the same de-duplicated capture, joined on (partition, day).
+    """
+    use_utc(spark)
+    msgs = distinct_messages(read_table(spark, tables_dir, "crime_feed"))
+    day = F.col("msg_ts").cast("timestamp_ntz").cast("date")
+    volume = msgs.groupBy("msg_partition", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")).alias("body_bytes"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("null_bodies"),
+    )
+    rejects = (
+        C.rejected(C.crime_message_records(msgs))
+        .groupBy("msg_partition", F.col("msg_ts").cast("date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
+    return volume.join(rejects, ["msg_partition", "day"], "left").select(
+        "msg_partition", "day", "messages", "body_bytes", "null_bodies",
+        F.coalesce(F.col("rejected"), F.lit(0)).alias("rejected"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) for jobs whose
 # result plain SQL can state; the tests compare the jobs with it.
 
@@ -351,6 +378,7 @@ WITH msgs AS (
   FROM crime_feed GROUP BY msg_partition, msg_offset),
 txt AS (
   SELECT msg_partition, msg_offset, msg_ts, value IS NULL AS null_body,
+         coalesce(octet_length(value), 0) AS body_bytes,
          coalesce(try(decode(value)),
                   replace(replace(replace(replace(replace(CAST(value AS VARCHAR),
                     '\x22', '"'), '\x0D', chr(13)), '\x0A', chr(10)), '\x00', chr(0)), '\x5C', '\')) AS line
@@ -432,3 +460,11 @@ SELECT v.district AS district, v.primary_type AS primary_type, count(*) AS crime
 FROM current
 GROUP BY v.district, v.primary_type
 """
+
+PARTITION_DAILY_VOLUME_SQL = _PARSED_MESSAGES_CTE + """
+SELECT msg_partition, CAST(msg_ts AS DATE) AS day, count(*) AS messages,
+       sum(body_bytes) AS body_bytes, count(*) FILTER (WHERE null_body) AS null_bodies,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+FROM decided
+GROUP BY msg_partition, CAST(msg_ts AS DATE)
+"""

@@ -19,6 +19,7 @@ CASES = [
     (crime_feed.crime_reject_reasons, crime_feed.REJECT_REASON_COUNTS_SQL),
     (crime_feed.crime_type_year_counts, crime_feed.TYPE_YEAR_COUNTS_SQL),
     (crime_feed.arrest_rate_by_district_type, crime_feed.ARREST_RATE_SQL),
+    (crime_feed.crime_partition_daily_volume, crime_feed.PARTITION_DAILY_VOLUME_SQL),
 ]
 
 
