@@ -11,7 +11,7 @@ def compute_once(df: DataFrame) -> DataFrame:
 
     Catalyst pushes filters below projections and substitutes column
     definitions into them; for a parse of dozens of expressions that means
-    evaluating the parse again inside the filter, once per reference.  A
+    evaluating the parse again inside the filter, once per use.  A
     filter cannot move below a generator that produces the columns it reads,
     so wrapping the row in ``inline(array(struct(...)))`` keeps each value
     computed exactly once while staying inside the JVM pipeline.

@@ -84,8 +84,8 @@ def crime_replay_equivalence(spark: SparkSession, tables_dir: str, now=None) ->
     return recs.select("line", "copies", "id", "district", "updated_on")
 
 
-# Reference SQL (DuckDB, tables as views under their names): every export line
-# as nine messages of its UTF-8 bytes.
+# The same result in plain SQL (DuckDB, tables as views under their names):
+# every export line as nine messages of its UTF-8 bytes.
 REPLAYED_LINES_SQL = """
 SELECT file_name, line_no, CAST(pass AS INTEGER) AS pass, encode(line) AS value
 FROM crime_export, range(1, 10) AS passes(pass)

@@ -334,8 +334,8 @@ def crime_partition_daily_volume(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for jobs whose
-# result plain SQL can state; the tests compare the jobs with it.
+# The same results in plain SQL (DuckDB, tables as views under their names),
+# for jobs whose result SQL can state; the tests compare the jobs with it.
 
 RECAPTURED_MESSAGES_SQL = """
 SELECT msg_partition, msg_offset, count(*) AS copies

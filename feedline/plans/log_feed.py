@@ -243,8 +243,8 @@ def assign_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_ids(acc, MESSAGE_KEY).select(*MESSAGE_KEY, "id")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for jobs whose
-# result plain SQL can state; the tests compare the jobs with it.
+# The same results in plain SQL (DuckDB, tables as views under their names),
+# for jobs whose result SQL can state; the tests compare the jobs with it.
 
 LOG_OFFSET_GAPS_SQL = """
 WITH offs AS (SELECT DISTINCT msg_partition, msg_offset FROM log_feed),

@@ -40,14 +40,14 @@ def duck(tables, sql):
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=lambda c: getattr(c, "__name__", "sql"))
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_plain_sql(spark, sf001, job, sql):
     got = sorted(tuple(normal(v) for v in r) for r in job(spark, sf001).collect())
     want = sorted(tuple(normal(v) for v in r) for r in duck(sf001, sql))
     assert got == want
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])
-def test_incident_parse_matches_reference_sql_on_other_tables(spark, folder):
+def test_incident_parse_matches_plain_sql_on_other_tables(spark, folder):
     import os
 
     from conftest import data_root
