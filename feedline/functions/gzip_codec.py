@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Default cap on decompressed bytes kept per payload (1 MiB).
 DEFAULT_MAX_BYTES = 1 << 20
-# The cap of the original single-read decoder.
+# The cap of the legacy single-read decoder (256 bytes).
 LEGACY_MAX_BYTES = 256
 
 _CHUNK = 1 << 16

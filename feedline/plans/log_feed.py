@@ -158,7 +158,7 @@ def logs_dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def truncated_log_lines(spark: SparkSession, tables_dir: str, limit: int = LEGACY_MAX_BYTES) -> DataFrame:
-    """Per source, lines longer than the original 256-byte decoding limit."""
+    """Per source, lines longer than the legacy 256-byte decoding limit."""
     acc = accepted_logs(spark, tables_dir)
     size = utf8_length(F.col("line")).cast("bigint")
     agg = acc.groupBy("source").agg(
