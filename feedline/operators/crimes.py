@@ -187,6 +187,18 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("reject_reason").isNotNull())
 
 
+def fail_on_rejects(records: DataFrame) -> DataFrame:
+    """Raise if any record was rejected; otherwise return ``records`` unchanged.
+
+    For loads that must stop on the first bad line instead of dead-lettering
+    it.  The check runs one job that stops at the first rejected row.
+    """
+    first = rejected(records).select("reject_reason").limit(1).collect()
+    if first:
+        raise ValueError(f"rejected crime record: {first[0][0]}")
+    return records
+
+
 def crime_rows(records: DataFrame) -> DataFrame:
     """The 23 columns of the crimes table, in table order."""
     return accepted(records).select(*CRIMES_TABLE_COLUMNS)

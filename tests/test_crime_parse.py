@@ -140,3 +140,14 @@ def test_location_can_mirror_the_description(spark):
     df = spark.createDataFrame([(0, line())], "n int, line string")
     r = C.parse_crime_lines(df, "line", F.lit(NOW).cast("timestamp_ntz"), location_from="location_description").first()
     assert r["location"] == "STREET"
+
+
+def test_strict_loads_stop_on_the_first_reject(spark):
+    import pytest
+
+    good = spark.createDataFrame([(0, line())], "n int, line string")
+    bad = spark.createDataFrame([(0, line()), (1, line(id="x"))], "n int, line string")
+    clock = F.lit(NOW).cast("timestamp_ntz")
+    assert C.fail_on_rejects(C.parse_crime_lines(good, "line", clock)).count() == 1
+    with pytest.raises(ValueError, match="bad_id"):
+        C.fail_on_rejects(C.parse_crime_lines(bad, "line", clock))
