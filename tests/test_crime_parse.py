@@ -151,3 +151,19 @@ def test_strict_loads_stop_on_the_first_reject(spark):
     assert C.fail_on_rejects(C.parse_crime_lines(good, "line", clock)).count() == 1
     with pytest.raises(ValueError, match="bad_id"):
         C.fail_on_rejects(C.parse_crime_lines(bad, "line", clock))
+
+
+def test_export_archive_file_is_parsed_line_by_line(spark, scratch_dir):
+    import gzip as gz
+
+    from feedline.plans.crime_export import archive_file_records
+
+    header = "ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,Arrest," \
+             "Domestic,Beat,District,Ward,Community Area,FBI Code,X Coordinate,Y Coordinate,Year," \
+             "Updated On,Latitude,Longitude,Location"
+    # Made-up export file for the test: a header, two incidents, one bad line.
+    with gz.open(f"{scratch_dir}/export.csv.gz", "wt") as fh:
+        fh.write("\n".join([header, line(), line(id="2002"), line(arrest="maybe")]) + "\n")
+    recs = archive_file_records(spark, f"{scratch_dir}/export.csv.gz", now=NOW)
+    got = sorted((r["line_no"], r["reject_reason"], r["id"]) for r in recs.collect())
+    assert got == [(1, "bad_id", None), (2, None, 1001), (3, None, 2002), (4, "bad_arrest", None)]
