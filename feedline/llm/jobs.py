@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import exact_duplicates, line_runs, packing, token_files
+from feedline.llm import decontamination, exact_duplicates, line_runs, near_duplicates, packing, quality, repeated_spans, secret_scan, token_files, warc
 from feedline.llm.tables import documents_table
 from feedline.llm.tokens import read_tokenizer
+from feedline.session import read_table
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +41,58 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens, one row per piece of a document."""
     pieces = packing.pack_documents(documents_table(spark, tables_dir), read_tokenizer(), capacity=2048, end_id=1)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def archived_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives, then read back capture by capture."""
+    files = warc.write_archives(read_table(spark, tables_dir, "pages"))
+    captures = warc.read_captures(files, payloads=False)
+    return captures.select(
+        "metadata.page_id", "capture.payload_bytes", "capture.payload_digest", "capture.record_type", "metadata.refers_to"
+    )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts by pattern, a digest of the plain findings, and all spans."""
+    found = secret_scan.scan_secrets(documents_table(spark, tables_dir))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("spans", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", of("assign"), of("access"), of("hex"), F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+ACCEPTED_SCORE = 0.3
+
+
+def _held_out(doc_id: str) -> Column:
+    """A fifth of the documents, never learnt from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of four fifths of them."""
+    described = quality.describe_texts(documents_table(spark, tables_dir))
+    model = quality.fit_on_labels(described, read_table(spark, tables_dir, "labels"), usable=~_held_out("id"))
+    scored = quality.score_texts(described, model)
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates each document belongs to, and its number of links."""
+    return near_duplicates.near_duplicate_classes(documents_table(spark, tables_dir))
+
+
+def repeated_span_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed from each document because 20 words in a row were there before."""
+    kept = repeated_spans.remove_repeated_spans(documents_table(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark text, give or take 8% of its characters."""
+    return decontamination.benchmark_passages(documents_table(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))

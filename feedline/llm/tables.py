@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedline.session import fresh_dir, read_table
 
 BATCH_ROWS = 512
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
 
 
 def documents_table(spark: SparkSession, tables_dir: str) -> DataFrame:
