@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.tables import bounded_batches, whole_text
-from feedline.llm.tokens import WordEncoder
+from feedline.llm.tokens import word_encoder
 
 #: Windows filled from one pool.
 POOL_WINDOWS = 128
@@ -92,7 +92,7 @@ def fill_windows(pieces: list[_Piece], capacity: int, windows: int) -> tuple[lis
 
 def _packer(tokenizer_json: str, capacity: int, end_id: int) -> Callable:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json, end_id)
+        encoder = word_encoder(tokenizer_json, end_id)
         next_id = TaskContext.get().partitionId() << 40
         pool, pooled, ready, held = [], 0, [], 0
 

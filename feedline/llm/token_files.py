@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm.shared_files import open_existing, open_new
 from feedline.llm.tables import bounded_batches, save_table, whole_text
-from feedline.llm.tokens import WordEncoder
+from feedline.llm.tokens import word_encoder
 from feedline.session import fresh_dir
 
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -94,7 +94,7 @@ class TokenFileReader:
 
 def _writer(folder: str, tokenizer_json: str, end_id: int) -> Callable:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, path = WordEncoder(tokenizer_json, end_id), None, None
+        encoder, writer, path = word_encoder(tokenizer_json, end_id), None, None
         for batch in batches:
             if batch.num_rows and writer is None:
                 out, path = open_new(folder, "tokens", ".zst")

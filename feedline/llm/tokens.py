@@ -13,13 +13,14 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, islice
+from functools import lru_cache
+from itertools import chain, compress, count, islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words and ids remembered by one task before it starts afresh.
-MAX_WORDS = 1_500_000
+#: Words a worker remembers; the first ones it meets are the common ones. Beyond so many ids it starts afresh.
+MAX_WORDS = 900_000
 MAX_IDS = 12_000_000
 #: Characters looked up at once; longer texts are cut between two words.
 PIECE_CHARS = 1_000_000
@@ -51,6 +52,8 @@ class WordEncoder:
             raise ValueError("a byte-level tokenizer without prefix space or normalizer is needed")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        # Plain words need no splitting: the model takes them as they are, with its sign for the space before.
+        self.model = Tokenizer(self.tokenizer.model)
         self.end_id = end_id
         self._forget()
 
@@ -68,9 +71,7 @@ class WordEncoder:
         fresh = len(self.index) - self.starts.size
         if fresh:
             new = list(islice(reversed(self.index), fresh))[::-1]
-            # A key that begins with a space is the first word of a text, which has no space before it.
-            asked = [w[1:] if w[:1] == " " else " " + w for w in new]
-            lists = [e.ids for e in self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
+            lists = self._encode_words(new)
             lengths = np.fromiter(map(len, lists), np.int32, fresh)
             self.starts.extend(self.ids.size + np.cumsum(lengths, dtype=np.int64) - lengths)
             self.lengths.extend(lengths)
@@ -78,10 +79,28 @@ class WordEncoder:
             self.inner_blanks.extend(np.fromiter((not w or (w[0] != " " and w[0].isspace()) for w in new), bool, fresh))
         return at
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        plain = [w.isascii() and w.isalpha() for w in words]
+        # A key that begins with a space is the first word of a text, which has no space before it.
+        other = [w[1:] if w[:1] == " " else " " + w for w, p in zip(words, plain, strict=True) if not p]
+        by_model = iter(self.model.encode_batch_fast(["\u0120" + w for w in compress(words, plain)], add_special_tokens=False))
+        by_all = iter(self.tokenizer.encode_batch_fast(other, add_special_tokens=False))
+        return [next(by_model if p else by_all).ids for p in plain]
+
+    def _trim(self) -> None:
+        """Forget the words met last, once there are too many."""
+        if self.ids.size > MAX_IDS:
+            self._forget()
+        elif self.starts.size > MAX_WORDS:
+            for _ in range(self.starts.size - MAX_WORDS):
+                self.index.popitem()
+            self.index.default_factory = count(MAX_WORDS).__next__
+            self.ids.size = int(self.starts.data[MAX_WORDS])
+            self.starts.size = self.lengths.size = self.inner_blanks.size = MAX_WORDS
+
     def _encode_some(self, pieces: list[tuple[str, bool]]) -> list[np.ndarray]:
         """Ids of each piece of text; True marks one that ends its text."""
-        if len(self.index) > MAX_WORDS or self.ids.size > MAX_IDS:
-            self._forget()
+        self._trim()
         words, sizes = [], []
         for text, last in pieces:
             own = text.split(" ")
@@ -124,6 +143,12 @@ class WordEncoder:
         yield from finished()
 
 
+@lru_cache(maxsize=2)
+def word_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    """The worker's encoder, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_json, end_id)
+
+
 def _pieces(text: str) -> Iterator[tuple[str, bool]]:
     """The text cut before a word wherever it is longer than a piece."""
     while len(text) > PIECE_CHARS and (cut := _BEFORE_WORD.search(text, PIECE_CHARS)):
