@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Incident times as the city export writes them: MM/dd/yyyy hh:mm:ss AM|PM.
-US_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+US_TIME_PATTERN = r"\A(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)\z"
 
 # Envelope ingest times: yyyy-MM-ddTHH:mm:ss.SSSZ.
-ISO_MILLIS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})Z$"
+ISO_MILLIS_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})Z\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -33,7 +33,7 @@ def parse_us_time(text: Column) -> Column:
     hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     minute = _digits(text, 15, 2)
     second = _digits(text, 18, 2)
-    valid = ok & hour12.between(1, 12) & (minute < 60) & (second < 60)
+    valid = ok & (_digits(text, 7, 4) >= 1) & hour12.between(1, 12) & (minute < 60) & (second < 60)
     ts = F.try_make_timestamp_ntz(
         _digits(text, 7, 4), _digits(text, 1, 2), _digits(text, 4, 2), hour24, minute, second
     )
@@ -46,7 +46,7 @@ def parse_iso_millis(text: Column) -> Column:
     hour = _digits(text, 12, 2)
     minute = _digits(text, 15, 2)
     second = _digits(text, 18, 2)
-    valid = ok & (hour < 24) & (minute < 60) & (second < 60)
+    valid = ok & (_digits(text, 1, 4) >= 1) & (hour < 24) & (minute < 60) & (second < 60)
     whole = F.try_make_timestamp_ntz(
         _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2), hour, minute, second
     )

@@ -69,9 +69,8 @@ WARD_DEFAULT = -1
 COORDINATE_DEFAULT = 0.0
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-# Decimal numbers as Java writes them, plus its spellings of NaN and infinity.
-DOUBLE_TEXT = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)$"
+INT_TEXT = r"\A[+-]?[0-9]+\z"
+DOUBLE_TEXT = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def _strict_int(text: Column) -> Column:

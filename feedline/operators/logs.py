@@ -35,6 +35,10 @@ def _member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
+def _item(v: Column, place: int) -> Column:
+    return F.try_variant_get(v, f"$[{place}]", "variant")
+
+
 def _absent(member: Column) -> Column:
     return member.isNull() | F.is_variant_null(member)
 
@@ -50,9 +54,13 @@ def parse_log_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     The work is staged so each JSON lookup and check is evaluated once per
     row: parse, pick members, type them, then decide.
     """
+    # Members given twice are no fault of the envelope; the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.withColumn("body", utf8_text(F.col(value_col))).withColumn(
-        "_v", F.try_parse_json(F.col("body"))
+        "_all", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     )
+    # In brackets, text or a second value after the object does not go unnoticed.
+    parsed = parsed.withColumn("_v", F.when(_item(F.col("_all"), 1).isNull(), _item(F.col("_all"), 0)))
     v = F.col("_v")
     members = parsed.select(
         "*",

@@ -205,10 +205,9 @@ def case_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def iucr_type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offence codes seen with more than one (primary type, FBI code) pair."""
     recs = accepted_messages(spark, tables_dir)
-    pair = F.concat_ws("|", F.col("primary_type"), F.col("fbi_code"))
-    agg = recs.groupBy("iucr").agg(
-        F.array_sort(F.collect_set(pair)).alias("pairs"), F.count(F.lit(1)).alias("messages")
-    )
+    pairs = F.collect_set(F.struct("primary_type", "fbi_code"))
+    shown = F.transform(pairs, lambda p: F.concat_ws("|", p["primary_type"], p["fbi_code"]))
+    agg = recs.groupBy("iucr").agg(F.array_sort(shown).alias("pairs"), F.count(F.lit(1)).alias("messages"))
     return agg.where(F.size("pairs") >= 2)
 
 
@@ -286,8 +285,8 @@ def beat_district_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     recs = accepted_messages(spark, tables_dir)
     beat, district = F.col("beat"), F.col("district")
-    beat_ok = beat.rlike(r"^[0-9]{3,}$")
-    district_ok = district.rlike(r"^[0-9]+$")
+    beat_ok = beat.rlike(r"\A[0-9]{3,}\z")
+    district_ok = district.rlike(r"\A[0-9]+\z")
     beat_head = F.expr("substring(beat, 1, length(beat) - 2)")
     lies_in = beat_ok & district_ok & (_digits_value(beat_head) == _digits_value(district))
     return recs.where(~lies_in).select("msg_partition", "msg_offset", "id", "beat", "district")

@@ -24,6 +24,9 @@ from feedline.plans import log_tree as LT
 from feedline.session import output_dir
 from feedline.sinks.spool import publish_to_spool
 from feedline.sinks.tables import (
+    CSV_EXACT,
+    load_id,
+    read_back,
     read_time_range,
     replace_partitions,
     write_batch,
@@ -46,16 +49,15 @@ def crimes_time_partitioned(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write accepted crimes in 7-day chunks of created_at; return the stored rows with chunk."""
     out = output_dir(spark, "crimes_time_partitioned", out_dir)
     rows = C.crime_rows(CF.crime_message_records(spark, tables_dir))
-    write_time_partitioned(rows, out, "created_at", sort_within=["created_at"])
-    return spark.read.parquet(out).select("chunk", *C.CRIMES_TABLE_COLUMNS)
+    return write_time_partitioned(rows, out, "created_at", sort_within=["created_at"]).select("chunk", *C.CRIMES_TABLE_COLUMNS)
 
 
 def crimes_range_read(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0],
                       end: str = DEFAULT_RANGE[1], out_dir: str | None = None) -> DataFrame:
     """Crimes with start <= created_at < end, read from the chunked table."""
     out = output_dir(spark, "crimes_range_read", out_dir)
-    crimes_time_partitioned(spark, tables_dir, out)
-    return read_time_range(spark, out, "created_at", start, end).select(*C.CRIMES_TABLE_COLUMNS)
+    stored = crimes_time_partitioned(spark, tables_dir, out)
+    return read_time_range(spark, out, "created_at", start, end, schema=stored.schema).select(*C.CRIMES_TABLE_COLUMNS)
 
 
 def log_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,8 +73,7 @@ def log_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logs_time_partitioned(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the logs table in 7-day chunks of processed, sorted by id and processed inside."""
     out = output_dir(spark, "logs_time_partitioned", out_dir)
-    write_time_partitioned(log_table_rows(spark, tables_dir), out, "processed", sort_within=["id", "processed"])
-    stored = spark.read.parquet(out)
+    stored = write_time_partitioned(log_table_rows(spark, tables_dir), out, "processed", sort_within=["id", "processed"])
     return _logs_with_map(stored).select("chunk", *L.LOGS_TABLE_COLUMNS)
 
 
@@ -80,29 +81,32 @@ def logs_range_read(spark: SparkSession, tables_dir: str, start: str = DEFAULT_R
                     end: str = DEFAULT_RANGE[1], out_dir: str | None = None) -> DataFrame:
     """Logs with start <= processed < end, read from the chunked table with their ids."""
     out = output_dir(spark, "logs_range_read", out_dir)
-    write_time_partitioned(log_table_rows(spark, tables_dir), out, "processed", sort_within=["id", "processed"])
-    return _logs_with_map(read_time_range(spark, out, "processed", start, end)).select(*L.LOGS_TABLE_COLUMNS)
+    stored = write_time_partitioned(log_table_rows(spark, tables_dir), out, "processed", sort_within=["id", "processed"])
+    return _logs_with_map(read_time_range(spark, out, "processed", start, end, schema=stored.schema)).select(*L.LOGS_TABLE_COLUMNS)
 
 
 def crimes_latest_version(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current version of each incident as a table keyed by id and read it back."""
     out = output_dir(spark, "crimes_latest_version", out_dir)
-    write_keyed(CF.crimes_latest_version(spark, tables_dir), out, "id", KEY_BUCKETS)
-    return spark.read.parquet(out).select(*C.CRIME_COLUMNS, "versions", "first_seen")
+    latest = CF.crimes_latest_version(spark, tables_dir)
+    write_keyed(latest, out, "id", KEY_BUCKETS)
+    return read_back(latest, out).select(*C.CRIME_COLUMNS, "versions", "first_seen")
 
 
 def crime_dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append rejected crime messages to a failures table and read it back."""
     out = output_dir(spark, "failures", out_dir)
-    write_batch(CF.crime_dead_letters(spark, tables_dir), out, 0)
-    return spark.read.parquet(out).select("failure", "created_at")
+    failures = CF.crime_dead_letters(spark, tables_dir)
+    write_batch(failures, out, load_id(tables_dir))
+    return read_back(failures, out).select("failure", "created_at")
 
 
 def log_dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append rejected log messages to a log-failures table and read it back."""
     out = output_dir(spark, "log_failures", out_dir)
-    write_batch(LF.log_dead_letters(spark, tables_dir), out, 0)
-    return spark.read.parquet(out).select("failure", "created_at")
+    failures = LF.log_dead_letters(spark, tables_dir)
+    write_batch(failures, out, load_id(tables_dir))
+    return read_back(failures, out).select("failure", "created_at")
 
 
 def crimes_archive_backfill(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
@@ -113,19 +117,19 @@ def crimes_archive_backfill(spark: SparkSession, tables_dir: str, now=None, out_
     """
     out = output_dir(spark, "crimes_archive_backfill", out_dir)
     recs = E.export_records(spark, tables_dir, now).persist()
-    replace_partitions(C.accepted(recs).select("file_name", "line_no", *C.CRIMES_TABLE_COLUMNS),
-                       f"{out}/crimes", ["file_name"])
+    crimes = C.accepted(recs).select("file_name", "line_no", *C.CRIMES_TABLE_COLUMNS)
+    replace_partitions(crimes, f"{out}/crimes", ["file_name"])
     replace_partitions(C.rejected(recs).select("file_name", "line_no", F.col("line").alias("failure"), "created_at"),
                        f"{out}/failures", ["file_name"])
     recs.unpersist()
-    return spark.read.parquet(f"{out}/crimes").select("file_name", "line_no", *C.CRIMES_TABLE_COLUMNS)
+    return read_back(crimes, f"{out}/crimes").select("file_name", "line_no", *C.CRIMES_TABLE_COLUMNS)
 
 
 def district_totals_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export district totals as CSV with a header; return the folder read back."""
     out = output_dir(spark, "district_totals_csv", out_dir)
     write_csv_folder(CF.district_totals(spark, tables_dir), out)
-    back = spark.read.option("header", "true").schema("district string, crime_count string, ward_sum string").csv(out)
+    back = spark.read.option("header", "true").options(**CSV_EXACT).schema("district string, crime_count string, ward_sum string").csv(out)
     return back.select(
         F.coalesce(F.col("district"), F.lit("")).alias("district"),
         F.col("crime_count").cast("bigint").alias("crime_count"),
@@ -136,23 +140,23 @@ def district_totals_csv_export(spark: SparkSession, tables_dir: str, out_dir: st
 def replay_crime_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Spool every export line nine times as keyless messages; return the spool."""
     out = output_dir(spark, "crime_spool", out_dir)
-    path = publish_to_spool(E.replay_crime_archive(spark, tables_dir), out, run_id="replay")
+    path = publish_to_spool(E.replay_crime_archive(spark, tables_dir), out, run_id=f"replay-{load_id(tables_dir)}")
     return spark.read.parquet(path).select("file_name", "line_no", "pass", "value")
 
 
 def publish_log_files(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
     """Spool one envelope message per log-tree line; return the spool."""
     out = output_dir(spark, "log_spool", out_dir)
-    path = publish_to_spool(LT.publish_log_files(spark, tables_dir, now), out, run_id="files")
+    path = publish_to_spool(LT.publish_log_files(spark, tables_dir, now), out, run_id=f"files-{load_id(tables_dir)}")
     return spark.read.parquet(path).select("path", "line_no", "value")
 
 
 def logs_files_backfill(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
     """Append the log tree's lines to a logs table; return the appended rows."""
     out = output_dir(spark, "logs_files_backfill", out_dir)
-    rows = LT.logs_files_backfill(spark, tables_dir, now)
-    write_batch(rows.withColumn("character_map", F.to_json("character_map")), out, 0, sort_within=["id"])
-    return _logs_with_map(spark.read.parquet(out)).select(
+    rows = LT.logs_files_backfill(spark, tables_dir, now).withColumn("character_map", F.to_json("character_map"))
+    write_batch(rows, out, load_id(tables_dir), sort_within=["id"])
+    return _logs_with_map(read_back(rows, out)).select(
         "id", "path", "line_no", "line", "ingested", "processed", "length", "source", "character_map"
     )
 
@@ -161,5 +165,5 @@ def logs_dedup_by_key(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write accepted logs once per envelope key to a logs table and read it back."""
     out = output_dir(spark, "logs_dedup", out_dir)
     rows = LF.logs_dedup_by_key(spark, tables_dir).withColumn("character_map", F.to_json("character_map"))
-    write_batch(rows, out, 0)
-    return _logs_with_map(spark.read.parquet(out)).select(*LF.DEDUP_COLUMNS)
+    write_batch(rows, out, load_id(tables_dir))
+    return _logs_with_map(read_back(rows, out)).select(*LF.DEDUP_COLUMNS)

@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedline.functions.times import chunk_start
 
 CHUNK_DAYS = 7
+# Blanks at the ends, line ends and quotes inside a value survive a round trip.
+CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "escape": '"'}
 
 
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch={int(batch_id)}"
 
 
+def load_id(source: str) -> int:
+    """A batch number for loading ``source``: the same at every rerun, and above any stream's."""
+    return (1 << 48) + int(hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:11], 16)
+
+
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """Read a table with the columns and types of ``written``, rows or not."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
+
+
 def write_batch(
     df: DataFrame,
     table: str,
@@ -50,16 +64,18 @@ def write_time_partitioned(
     days: int = CHUNK_DAYS,
     sort_within: Sequence[str] = (),
     mode: str = "overwrite",
-) -> None:
+) -> DataFrame:
     """Lay a table out in folders of ``days``-long chunks of ``time_col``.
 
     Rows are not shuffled: each task sorts its own rows by chunk (and
     ``sort_within``) and writes one file per chunk it holds, so a busy week
     never lands in one task.  Files are ordered inside by ``sort_within``,
     which keeps min/max statistics tight for range reads.
+    Returns the stored table.
     """
     chunked = add_chunk(df, time_col, days)
     chunked.sortWithinPartitions("chunk", *sort_within).write.mode(mode).partitionBy("chunk").parquet(path)
+    return read_back(chunked, path)
 
 
 def read_time_range(
@@ -70,6 +86,7 @@ def read_time_range(
     end,
     *,
     days: int = CHUNK_DAYS,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Rows with ``start <= time_col < end`` from a chunked table.
 
@@ -78,7 +95,7 @@ def read_time_range(
     """
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
-    table = spark.read.parquet(path)
+    table = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
     # chunk <= time < chunk + days: overlap needs chunk > start - days and chunk < end.
     first_chunk = chunk_start(lo, days)
     return table.where(
@@ -103,7 +120,7 @@ def key_bucket(key, buckets: int):
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Replace the content of ``path`` with CSV files that start with a header line."""
-    df.write.mode("overwrite").option("header", "true").option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").option("header", "true").options(**CSV_EXACT).csv(path)
 
 
 def without_nul(df: DataFrame) -> DataFrame:

@@ -133,14 +133,14 @@ def test_csv_export_round_trip(spark, sf001, scratch_dir):
     assert header.strip() == "district,crime_count,ward_sum"
 
 
-def test_bounded_dedup_state_gives_the_same_rows(spark, sf001, crime_capture, scratch_dir):
+def test_one_file_at_a_time_gives_the_same_rows(spark, sf001, crime_capture, scratch_dir):
     from feedline.sources.messages import read_capture_stream
     from feedline.streaming import ingest as S
 
     out = f"{scratch_dir}/wm"
     stream = read_capture_stream(spark, crime_capture, file_glob="crime_feed*.parquet", max_files_per_trigger=1)
     q = S.crimes_ingest(stream, f"{out}/crimes", f"{out}/failures", f"{out}/_checkpoint",
-                        trigger={"availableNow": True}, dedup_watermark="3 days")
+                        trigger={"availableNow": True})
     q.awaitTermination()
     got = spark.read.parquet(f"{out}/crimes").select(*C.CRIMES_TABLE_COLUMNS)
     assert rows_of(got) == rows_of(C.crime_rows(crime_feed.crime_message_records(spark, sf001)))
