@@ -30,6 +30,16 @@ def read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
+def few_files(df: DataFrame, *folder_cols: str) -> DataFrame:
+    """Bring the rows of a folder together before they are written.
+
+    Spark sizes the resulting tasks by their bytes: small folders share a task
+    and a large one is split over several, so neither tiny files nor one
+    overfull task come out.
+    """
+    return df.hint("rebalance", *folder_cols)
+
+
 def write_batch(
     df: DataFrame,
     table: str,
@@ -44,7 +54,8 @@ def write_batch(
     rows.  Reading ``table`` gives the union of all batches, with ``batch`` as
     a partition column.
     """
-    out = df.sortWithinPartitions(*partition_by, *sort_within) if (partition_by or sort_within) else df
+    out = few_files(df, *partition_by) if partition_by else df
+    out = out.sortWithinPartitions(*partition_by, *sort_within) if (partition_by or sort_within) else out
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -67,14 +78,14 @@ def write_time_partitioned(
 ) -> DataFrame:
     """Lay a table out in folders of ``days``-long chunks of ``time_col``.
 
-    Rows are not shuffled: each task sorts its own rows by chunk (and
-    ``sort_within``) and writes one file per chunk it holds, so a busy week
-    never lands in one task.  Files are ordered inside by ``sort_within``,
-    which keeps min/max statistics tight for range reads.
+    Each chunk goes to as many files as its size calls for, so a busy week
+    never lands in one task and a quiet one is a single file.  Files are
+    ordered inside by ``sort_within``, which keeps min/max statistics tight
+    for range reads.
     Returns the stored table.
     """
     chunked = add_chunk(df, time_col, days)
-    chunked.sortWithinPartitions("chunk", *sort_within).write.mode(mode).partitionBy("chunk").parquet(path)
+    few_files(chunked, "chunk").sortWithinPartitions("chunk", *sort_within).write.mode(mode).partitionBy("chunk").parquet(path)
     return read_back(chunked, path)
 
 
@@ -111,7 +122,7 @@ def write_keyed(df: DataFrame, path: str, key: str, buckets: int, *, mode: str =
 
     A merge later rewrites only the buckets its keys fall in.
     """
-    df.withColumn("bucket", key_bucket(F.col(key), buckets)).write.mode(mode).partitionBy("bucket").parquet(path)
+    few_files(df.withColumn("bucket", key_bucket(F.col(key), buckets)), "bucket").write.mode(mode).partitionBy("bucket").parquet(path)
 
 
 def key_bucket(key, buckets: int):
@@ -169,7 +180,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     file (one partition) twice leaves one copy of its rows.
     """
     (
-        df.write.mode("overwrite")
+        few_files(df, *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -177,7 +188,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def list_versions(spark: SparkSession, path: str, prefix: str = "version=") -> list[int]:
-    """Numbers of the ``<prefix><n>`` folders directly under ``path`` (driver-side listing)."""
+    """Numbers of the completely written ``<prefix><n>`` folders directly under ``path``.
+
+    A folder counts once its writer has left the ``_SUCCESS`` marker.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -188,7 +202,7 @@ def list_versions(spark: SparkSession, path: str, prefix: str = "version=") -> l
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
             tail = name[len(prefix):]
-            if tail.isdigit():
+            if tail.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(tail))
     return sorted(found)
 

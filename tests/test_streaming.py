@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedline.operators import crimes as C
 from feedline.plans import crime_feed, layouts, log_feed, stream_jobs
+from feedline.sinks import changes as changes_sink
 
 
 def split_capture(src_dir, table, dest, parts):
@@ -81,13 +82,32 @@ def test_level_counts_stream_equal_batch(spark, sf001, log_capture, scratch_dir)
 
 def test_upsert_stream_equals_latest_version(spark, sf001, crime_capture, scratch_dir):
     out = f"{scratch_dir}/u"
-    got = stream_jobs.crimes_current_upsert_stream(spark, crime_capture, out_dir=out, max_files=1, buckets=8)
+    got = stream_jobs.crimes_current_upsert_stream(spark, crime_capture, out_dir=out, max_files=1)
     want = crime_feed.crimes_latest_version(spark, sf001).select(*C.CRIME_COLUMNS)
     assert rows_of(got) == rows_of(want)
-    again = stream_jobs.crimes_current_upsert_stream(spark, crime_capture, out_dir=out, max_files=1, buckets=8)
+    again = stream_jobs.crimes_current_upsert_stream(spark, crime_capture, out_dir=out, max_files=1)
     assert rows_of(again) == rows_of(want)
 
 
+def test_broken_off_and_repeated_change_sets_lose_no_key(spark, scratch_dir):
+    table = f"{scratch_dir}/state"
+
+    def changes(rows):
+        return spark.createDataFrame(rows, "id int, seen int, note string")
+
+    for batch in range(changes_sink.MERGE_EVERY + 2):
+        changes_sink.write_changes(changes([(1, batch, "a"), (100 + batch, 0, "b")]), table, batch, ["id"], ["seen"])
+    batches = changes_sink.MERGE_EVERY + 2
+    # A batch that broke off: files without the marker of a finished write.
+    changes([(1, 999, "half")]).write.parquet(f"{table}/changes/batch={batches}")
+    os.remove(f"{table}/changes/batch={batches}/_SUCCESS")
+    state = {r.id: r.seen for r in changes_sink.read_current(spark, table, ["id"], ["seen"]).collect()}
+    assert state == {1: batches - 1} | {100 + b: 0 for b in range(batches)}
+    changes_sink.write_changes(changes([(1, 5, "late")]), table, batches, ["id"], ["seen"])
+    assert changes_sink.read_current(spark, table, ["id"], ["seen"]).where("id = 1").first().seen == batches - 1
+    assert os.listdir(f"{table}/base")
+
+
 def test_time_partitioned_layout_and_range_reads(spark, sf001, scratch_dir):
     out = f"{scratch_dir}/tp"
     stored = layouts.crimes_time_partitioned(spark, sf001, out_dir=out)
