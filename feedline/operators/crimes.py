@@ -90,7 +90,7 @@ def _strict_double(text: Column) -> Column:
 def parse_crime_lines(
     df: DataFrame, line_col: str = "line", now: Column | None = None, *, location_from: str = "location"
 ) -> DataFrame:
-    """Add the 22 typed crime columns, ``created_at`` and ``reject_reason``.
+    """Add the 22 typed crime columns, ``date_defaulted``, ``created_at`` and ``reject_reason``.
 
     ``line`` is the decoded message text (null for a null body).  ``now`` is the
     clock used for a bad ``date`` and for ``created_at``; it defaults to the
@@ -101,32 +101,25 @@ def parse_crime_lines(
     """
     now = as_utc_ntz(F.current_timestamp()) if now is None else now
     line = F.col(line_col)
-    # Stage 1: split once.  Stage 2: type every field once.  Stage 3: decide.
+    # Split and validate each line once; columns that a job does not use are never built.
     staged = df.withColumn("_fields", leading_fields(line, N_FIELDS))
 
-    def f(i: int) -> Column:
-        return F.col("_fields")[i]
-
-    typed: dict[str, Column] = {}
-    for i, (name, dtype, _rule) in enumerate(CRIME_FIELDS):
-        if dtype == "string":
-            typed[name] = f(i)
-    typed["id"] = _strict_int(f(0))
-    typed["year"] = _strict_int(f(17))
-    typed["arrest"] = _strict_bool(f(8))
-    typed["domestic"] = _strict_bool(f(9))
-    typed["updated_on"] = parse_us_time(f(18))
-    typed["date"] = F.coalesce(parse_us_time(f(2)), now)
-    typed["ward"] = F.coalesce(_strict_int(f(12)), F.lit(WARD_DEFAULT))
-    typed["location"] = typed[location_from]
-    for pos, name in ((15, "x_coordinate"), (16, "y_coordinate"), (19, "latitude"), (20, "longitude")):
-        typed[name] = F.coalesce(_strict_double(f(pos)), F.lit(COORDINATE_DEFAULT))
-    staged = staged.select("*", *[typed[name].alias("_t_" + name) for name in CRIME_COLUMNS])
+    def f(name: str) -> Column:
+        return F.col("_fields")[CRIME_COLUMNS.index(name)]
+
+    checked = {
+        "id": _strict_int(f("id")),
+        "arrest": _strict_bool(f("arrest")),
+        "domestic": _strict_bool(f("domestic")),
+        "year": _strict_int(f("year")),
+        "updated_on": parse_us_time(f("updated_on")),
+        "ward": F.coalesce(_strict_int(f("ward")), F.lit(WARD_DEFAULT)),
+    }
+    staged = staged.select("*", *[value.alias("_t_" + name) for name, value in checked.items()])
 
     def t(name: str) -> Column:
         return F.col("_t_" + name)
 
-    ward_fits = t("ward").between(SMALLINT_MIN, SMALLINT_MAX)
     reason = (
         F.when(line.isNull(), F.lit("null_body"))
         # A record with 22 leading fields is well-formed, so the full CSV check
@@ -138,14 +131,28 @@ def parse_crime_lines(
         .when(t("domestic").isNull(), F.lit("bad_domestic"))
         .when(t("year").isNull(), F.lit("bad_year"))
         .when(t("updated_on").isNull(), F.lit("bad_updated_on"))
-        .when(~ward_fits, F.lit("ward_range"))
+        .when(~t("ward").between(SMALLINT_MIN, SMALLINT_MAX), F.lit("ward_range"))
     )
-    staged = staged.withColumn("reject_reason", reason)
+    decided = compute_once(staged.withColumn("reject_reason", reason))
+    dated = parse_us_time(f("date"))
+
+    def typed(name: str) -> Column:
+        if name in checked:
+            return t(name)
+        if name == "date":
+            return F.coalesce(dated, now)
+        if name in ("x_coordinate", "y_coordinate", "latitude", "longitude"):
+            return F.coalesce(_strict_double(f(name)), F.lit(COORDINATE_DEFAULT))
+        return f(location_from if name == "location" else name)
+
     ok = F.col("reject_reason").isNull()
-    out = [F.col(c) for c in df.columns]
-    out += [F.when(ok, t(name).cast(dtype)).alias(name) for name, dtype, _ in CRIME_FIELDS]
-    out += [now.alias("created_at"), F.col("reject_reason")]
-    return compute_once(staged.select(*out))
+    return decided.select(
+        *df.columns,
+        *[F.when(ok, typed(name).cast(dtype)).alias(name) for name, dtype, _ in CRIME_FIELDS],
+        F.when(ok, dated.isNull()).alias("date_defaulted"),
+        now.alias("created_at"),
+        "reject_reason",
+    )
 
 
 def crime_message_records(messages: DataFrame, clock: str | None = "msg_ts") -> DataFrame:
@@ -154,7 +161,7 @@ def crime_message_records(messages: DataFrame, clock: str | None = "msg_ts") ->
     The clock is the broker time of each message unless ``clock`` is None, in
     which case it is the current time.  Returns the message key, ``accepted``,
     ``raw`` (the decoded body, ``wat`` for a null body), the typed columns,
-    ``created_at``, ``reject_reason`` and ``msg_ts`` (zoneless).
+    ``date_defaulted``, ``created_at``, ``reject_reason`` and ``msg_ts`` (zoneless).
     """
     decoded = messages.select(
         "msg_partition",
@@ -170,6 +177,7 @@ def crime_message_records(messages: DataFrame, clock: str | None = "msg_ts") ->
         F.col("reject_reason").isNull().alias("accepted"),
         F.coalesce(F.col("line"), F.lit(NULL_BODY_TEXT)).alias("raw"),
         *CRIME_COLUMNS,
+        "date_defaulted",
         "created_at",
         "reject_reason",
         "msg_ts",

@@ -9,10 +9,12 @@ message with the greatest ``updated_on``, ties broken by the greatest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedline.functions.text import is_utf8
+from feedline.functions.text import is_utf8, utf8_text
 from feedline.functions.times import seconds_between
 from feedline.operators import crimes as C
 from feedline.operators.gaps import offset_gaps
@@ -33,12 +35,19 @@ def crime_message_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted distinct crime messages."""
-    return C.accepted(crime_message_records(spark, tables_dir))
+    """Accepted distinct crime messages.
 
+    Messages are parsed before copies are dropped, so that only the columns a
+    job uses are shuffled, not whole bodies.
+    """
+    use_utc(spark)
+    return distinct_messages(C.accepted(C.crime_message_records(read_table(spark, tables_dir, "crime_feed"))))
 
-def current_versions(spark: SparkSession, tables_dir: str, *, with_history: bool = False) -> DataFrame:
-    """The latest accepted revision of every incident id.
+
+def current_versions(
+    spark: SparkSession, tables_dir: str, *, with_history: bool = False, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The latest accepted revision of every incident id, with ``extra`` parse columns.
 
     With ``with_history`` the result also has ``versions`` (accepted messages
     for the id) and ``first_seen`` (their least broker time).
@@ -48,7 +57,7 @@ def current_versions(spark: SparkSession, tables_dir: str, *, with_history: bool
         recs,
         "id",
         VERSION_ORDER,
-        C.CRIME_COLUMNS,
+        [*C.CRIME_COLUMNS, *extra],
         count_as="versions" if with_history else None,
         first_seen=("msg_ts", "first_seen") if with_history else None,
     )
@@ -115,7 +124,7 @@ def arrest_rate_by_district_type(spark: SparkSession, tables_dir: str) -> DataFr
     return agg.withColumn("arrest_rate", F.col("arrests").cast("double") / F.col("crimes").cast("double"))
 
 
-def _finite(c):
+def finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
@@ -123,7 +132,7 @@ def crime_hotspot_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents and arrests per 0.01-degree latitude/longitude cell."""
     cur = current_versions(spark, tables_dir)
     lat, lon = F.col("latitude"), F.col("longitude")
-    located = cur.where(~((lat == 0.0) & (lon == 0.0)) & _finite(lat) & _finite(lon))
+    located = cur.where(~((lat == 0.0) & (lon == 0.0)) & finite(lat) & finite(lon))
     cells = located.select(
         F.floor(lat * 100).cast("bigint").alias("lat_cell"),
         F.floor(lon * 100).cast("bigint").alias("lon_cell"),
@@ -194,20 +203,16 @@ def distinct_cases_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident ids reported under two or more case numbers."""
-    recs = accepted_messages(spark, tables_dir)
-    agg = recs.groupBy("id").agg(
-        F.array_sort(F.collect_set("case_number")).alias("case_numbers"),
-        F.count(F.lit(1)).alias("messages"),
-    )
+    recs = accepted_messages(spark, tables_dir).groupBy("id", "case_number").agg(F.count(F.lit(1)).alias("n"))
+    agg = recs.groupBy("id").agg(F.array_sort(F.collect_list("case_number")).alias("case_numbers"), F.sum("n").alias("messages"))
     return agg.where(F.size("case_numbers") >= 2)
 
 
 def iucr_type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offence codes seen with more than one (primary type, FBI code) pair."""
-    recs = accepted_messages(spark, tables_dir)
-    pairs = F.collect_set(F.struct("primary_type", "fbi_code"))
-    shown = F.transform(pairs, lambda p: F.concat_ws("|", p["primary_type"], p["fbi_code"]))
-    agg = recs.groupBy("iucr").agg(F.array_sort(shown).alias("pairs"), F.count(F.lit(1)).alias("messages"))
+    recs = accepted_messages(spark, tables_dir).groupBy("iucr", "primary_type", "fbi_code").agg(F.count(F.lit(1)).alias("n"))
+    shown = F.collect_list(F.concat_ws("|", "primary_type", "fbi_code"))
+    agg = recs.groupBy("iucr").agg(F.array_sort(shown).alias("pairs"), F.sum("n").alias("messages"))
     return agg.where(F.size("pairs") >= 2)
 
 
@@ -296,11 +301,14 @@ def feed_body_decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic capture: distinct messages, null bodies and invalid UTF-8 bodies."""
 
     def profile(table: str, topic: str) -> DataFrame:
-        msgs = distinct_messages(read_table(spark, tables_dir, table))
-        return msgs.agg(
+        value = F.col("value")
+        flags = read_table(spark, tables_dir, table).select(
+            *MESSAGE_KEY, value.isNull().alias("empty"), (value.isNotNull() & ~is_utf8(value)).alias("invalid")
+        )
+        return distinct_messages(flags).agg(
             F.count(F.lit(1)).alias("messages"),
-            F.count(F.when(F.col("value").isNull(), 1)).alias("null_bodies"),
-            F.count(F.when(F.col("value").isNotNull() & ~is_utf8(F.col("value")), 1)).alias("invalid_utf8"),
+            F.count_if("empty").alias("null_bodies"),
+            F.count_if("invalid").alias("invalid_utf8"),
         ).select(F.lit(topic).alias("topic"), "messages", "null_bodies", "invalid_utf8")
 
     return profile("crime_feed", "crime").unionByName(profile("log_feed", "log"))
@@ -311,25 +319,18 @@ def crime_partition_daily_volume(spark: SparkSession, tables_dir: str) -> DataFr
     null bodies and rejected messages.
 
     Shows whether producers spread load evenly over partitions and which
-    partitions carry bad input.  Volume and rejects are two partial
-    aggregates over the same de-duplicated capture, joined on (partition, day).
+    partitions carry bad input.
     """
     use_utc(spark)
-    msgs = distinct_messages(read_table(spark, tables_dir, "crime_feed"))
-    day = F.col("msg_ts").cast("timestamp_ntz").cast("date")
-    volume = msgs.groupBy("msg_partition", day.alias("day")).agg(
+    feed = read_table(spark, tables_dir, "crime_feed").withColumn("size", F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint"))
+    decoded = feed.select(*MESSAGE_KEY, F.col("msg_ts").cast("timestamp_ntz").alias("msg_ts"), "size", utf8_text(F.col("value")).alias("line"))
+    parsed = C.parse_crime_lines(decoded, "line", F.col("msg_ts"))
+    msgs = distinct_messages(parsed.select(*MESSAGE_KEY, "msg_ts", "size", "reject_reason"))
+    return msgs.groupBy("msg_partition", F.col("msg_ts").cast("date").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")).alias("body_bytes"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_bodies"),
-    )
-    rejects = (
-        C.rejected(C.crime_message_records(msgs))
-        .groupBy("msg_partition", F.col("msg_ts").cast("date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("rejected"))
-    )
-    return volume.join(rejects, ["msg_partition", "day"], "left").select(
-        "msg_partition", "day", "messages", "body_bytes", "null_bodies",
-        F.coalesce(F.col("rejected"), F.lit(0)).alias("rejected"),
+        F.sum("size").alias("body_bytes"),
+        F.count_if(F.col("reject_reason") == "null_body").alias("null_bodies"),
+        F.count("reject_reason").alias("rejected"),
     )
 
 

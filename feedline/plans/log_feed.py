@@ -7,7 +7,9 @@ the distinct messages once (envelope checks, gzip unpacking with the default
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.gzip_codec import DEFAULT_MAX_BYTES, LEGACY_MAX_BYTES
@@ -17,9 +19,10 @@ from feedline.functions.times import epoch_micros, from_epoch_micros, seconds_be
 from feedline.operators import logs as L
 from feedline.operators.gaps import offset_gaps
 from feedline.operators.ids import assign_ids
+from feedline.operators.ordered import with_previous
 from feedline.operators.percentiles import approx_percentiles, exact_percentiles
 from feedline.operators.topk import top_k_with_ties
-from feedline.session import read_table, use_utc
+from feedline.session import ensure_checkpoint_dir, read_table, use_utc
 from feedline.sources.messages import MESSAGE_KEY, distinct_messages
 
 LOG_RECORD_COLUMNS = [
@@ -36,8 +39,12 @@ def log_message_records(spark: SparkSession, tables_dir: str, max_bytes: int = D
 
 
 def accepted_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted distinct log messages decoded with the default cap."""
-    return L.accepted(log_message_records(spark, tables_dir))
+    """Accepted distinct log messages decoded with the default cap.
+
+    Copies are dropped after decoding, so only the columns a job uses are shuffled.
+    """
+    use_utc(spark)
+    return distinct_messages(L.accepted(L.log_message_records(read_table(spark, tables_dir, "log_feed"))))
 
 
 def log_records(spark: SparkSession, tables_dir: str, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
@@ -135,7 +142,7 @@ DEDUP_COLUMNS = ["envelope_key", "msg_partition", "msg_offset", "line", "ingeste
                  "length", "source", "character_map"]
 
 
-def dedup_by_key(records: DataFrame) -> DataFrame:
+def dedup_by_key(records: DataFrame, columns: Sequence[str] = DEDUP_COLUMNS) -> DataFrame:
     """Keep one message per envelope key: the least (msg_ts, msg_partition, msg_offset).
 
     Messages without a key are all kept.  The choice is a grouped ``min`` over
@@ -144,12 +151,9 @@ def dedup_by_key(records: DataFrame) -> DataFrame:
     """
     keyed = records.where(F.col("envelope_key").isNotNull())
     order = F.struct("processed", "msg_partition", "msg_offset")
-    best = keyed.groupBy("envelope_key").agg(
-        F.min_by(F.struct(*[c for c in DEDUP_COLUMNS if c != "envelope_key"]), order).alias("_m")
-    )
-    kept = best.select("envelope_key", *[F.col("_m")[c].alias(c) for c in DEDUP_COLUMNS if c != "envelope_key"])
-    loose = records.where(F.col("envelope_key").isNull()).select(*DEDUP_COLUMNS)
-    return kept.select(*DEDUP_COLUMNS).unionByName(loose)
+    best = keyed.groupBy("envelope_key").agg(F.min_by(F.struct(*[c for c in columns if c != "envelope_key"]), order).alias("_m"))
+    loose = records.where(F.col("envelope_key").isNull()).select(*columns)
+    return best.select("envelope_key", "_m.*").select(*columns).unionByName(loose)
 
 
 def logs_dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,11 +208,12 @@ def top_sources(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 def log_partition_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages and body bytes per topic partition and broker hour."""
     use_utc(spark)
-    msgs = distinct_messages(read_table(spark, tables_dir, "log_feed"))
+    size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
+    msgs = distinct_messages(read_table(spark, tables_dir, "log_feed").select(*MESSAGE_KEY, "msg_ts", size.alias("size")))
     hour = F.date_trunc("hour", F.col("msg_ts").cast("timestamp_ntz"))
     return msgs.groupBy("msg_partition", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")).alias("body_bytes"),
+        F.sum("size").alias("body_bytes"),
     )
 
 
@@ -243,6 +248,56 @@ def assign_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_ids(acc, MESSAGE_KEY).select(*MESSAGE_KEY, "id")
 
 
+# Client, identity, user, [time], "METHOD PATH PROTOCOL", status and bytes of an access-log line.
+REQUEST_LINE = r'\A[^ ]+ [^ ]+ [^ ]+ \[[^\]]*\] "([A-Z]+) ([^ "]+) [^ "]+" ([0-9]{3}) ([0-9]{1,15}|-)(?: |\z)'
+
+
+def endpoint_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and bytes per endpoint, method and hour, resent envelopes counted once.
+
+    Numbers in a path become ``{id}``, so that calls of one endpoint come together.
+    """
+    line = F.col("line")
+    part = [F.regexp_extract(line, REQUEST_LINE, i) for i in range(1, 5)]
+    path = F.regexp_replace(F.substring_index(part[1], "?", 1), r"(?<![^/])[0-9]+(?![^/])", "{id}")
+    request = F.when(line.rlike(REQUEST_LINE), F.struct(
+        path.alias("endpoint"), part[0].alias("method"), part[2].cast("int").alias("status"),
+        F.coalesce(part[3].try_cast("bigint"), F.lit(0)).alias("bytes"),
+    ))
+    columns = ["envelope_key", "ingested", "request"]
+    logs = dedup_by_key(accepted_logs(spark, tables_dir).withColumn("request", request), columns).where("request is not null")
+    traffic = logs.select("request.*", F.date_trunc("hour", "ingested").alias("hour")).groupBy("endpoint", "method", "hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+        F.sum("bytes").alias("bytes_sent"),
+    )
+    return traffic.withColumn("error_rate", F.col("server_errors").cast("double") / F.col("requests"))
+
+
+def log_source_silences(spark: SparkSession, tables_dir: str, factor: float = 10.0) -> DataFrame:
+    """Stretches without messages longer than ``factor`` times a source's median gap.
+
+    The stretch from a source's last message to the latest of all sources is
+    reported as ``ongoing``.
+    """
+    ensure_checkpoint_dir(spark)
+    times = accepted_logs(spark, tables_dir).select("source", "ingested").distinct().checkpoint()
+    latest = times.agg(F.max("ingested").cast("string")).first()[0]
+    steps = with_previous(times, "source", ["ingested"], ["ingested"]).where("previous is not null")
+
+    def stretch(start: Column, end: Column, ongoing: bool) -> list[Column]:
+        millis = F.timestamp_diff("MILLISECOND", start, end)
+        return [F.col("source"), start.alias("silent_from"), end.alias("silent_to"), millis.alias("gap_ms"), F.lit(ongoing).alias("ongoing")]
+
+    gaps = steps.select(*stretch(F.col("previous.ingested"), F.col("ingested"), False)).checkpoint()
+    usual = exact_percentiles(gaps, "source", "gap_ms", [50], names=["usual_gap_ms"]).select("source", "usual_gap_ms")
+    last = times.groupBy("source").agg(F.max("ingested").alias("ingested"))
+    tails = last.select(*stretch(F.col("ingested"), F.lit(latest).cast("timestamp_ntz"), True))
+    silent = gaps.unionByName(tails).join(usual, "source").where(F.col("gap_ms") > F.col("usual_gap_ms") * F.lit(factor))
+    return silent.select("source", "silent_from", "silent_to", "gap_ms", "usual_gap_ms", "ongoing")
+
+
 # The same results in plain SQL (DuckDB, tables as views under their names),
 # for jobs whose result SQL can state; the tests compare the jobs with it.
 
