@@ -22,9 +22,12 @@ from feedline.plans import crime_feed as CF
 from feedline.plans import log_feed as LF
 from feedline.plans import log_tree as LT
 from feedline.session import output_dir
+from feedline.sinks.log_ids import highest_id, reserve_ids
 from feedline.sinks.spool import publish_to_spool
 from feedline.sinks.tables import (
     CSV_EXACT,
+    FIRST_LOAD,
+    add_chunk,
     load_id,
     read_back,
     read_time_range,
@@ -161,6 +164,26 @@ def logs_files_backfill(spark: SparkSession, tables_dir: str, now=None, out_dir:
     )
 
 
+def append_log_folder(spark: SparkSession, root: str, logs_table: str, now=None) -> DataFrame:
+    """Append every line of a real folder to a logs table; return the whole table.
+
+    New ids follow the highest one in the table.  Loading the same folder
+    again replaces its own rows only.  ``load`` tells rows of streams
+    (``topic``) from those of folders.
+    """
+    batch = load_id(root)
+    start = highest_id(spark, logs_table, batch)
+    lines = LT.folder_records(spark, root, now).withColumn("character_map", F.to_json("character_map")).persist()
+    rows = assign_ids(lines, ["path", "position"], start_after=start).select(*L.LOGS_TABLE_COLUMNS)
+    reserve_ids(rows, logs_table, batch, start)
+    chunked = add_chunk(rows, "processed")
+    write_batch(chunked, logs_table, batch, partition_by=["chunk"], sort_within=["id", "processed"])
+    lines.unpersist()
+    stored = spark.read.schema(chunked.withColumn("batch", F.lit(0).cast("long")).schema).parquet(logs_table)
+    load = F.when(F.col("batch") >= FIRST_LOAD, "folder").otherwise("topic")
+    return _logs_with_map(stored).select(load.alias("load"), *L.LOGS_TABLE_COLUMNS)
+
+
 def logs_dedup_by_key(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write accepted logs once per envelope key to a logs table and read it back."""
     out = output_dir(spark, "logs_dedup", out_dir)

@@ -6,10 +6,9 @@ regression, and grouped aggregates for template mining and anomaly scores.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +16,14 @@ from pyspark.sql import functions as F
 from feedline.functions.text import utf8_length
 from feedline.plans import crime_feed as CF
 from feedline.plans import log_feed as LF
+from feedline.session import ensure_checkpoint_dir
 
 SEED = 42
 
 
 def _located(df: DataFrame) -> DataFrame:
     lat, lon = F.col("latitude"), F.col("longitude")
-    finite = ~F.isnan(lat) & ~F.isnan(lon) & (F.abs(lat) != float("inf")) & (F.abs(lon) != float("inf"))
-    return df.where(~((lat == 0.0) & (lon == 0.0)) & finite)
+    return df.where(~((lat == 0.0) & (lon == 0.0)) & CF.finite(lat) & CF.finite(lon))
 
 
 def crime_hotspot_clusters(spark: SparkSession, tables_dir: str, k: int = 8, max_iter: int = 20) -> DataFrame:
@@ -53,13 +52,15 @@ def crime_hotspot_clusters(spark: SparkSession, tables_dir: str, k: int = 8, max
 
 
 ARREST_CATEGORIES = ["primary_type", "iucr", "fbi_code", "description", "location_description", "district"]
+HASHED_FEATURES = 1 << 14
 
 
 def arrest_prediction(spark: SparkSession, tables_dir: str, holdout_mod: int = 5) -> DataFrame:
     """Train on current incidents with ``id % 5 != 0`` and score the rest.
 
-    Features: offence and place categories (one-hot), domestic flag, hour of
-    day, weekday, month and coordinates; the label is the arrest flag.
+    Features: offence and place categories, domestic flag, hour of day, weekday,
+    month and coordinates; the label is the arrest flag.  Texts are hashed
+    to a fixed number of features, so their distinct values are never gathered.
     Logistic regression trains with distributed gradient passes.  Returns
     ``id, arrest_probability`` for the held-out incidents.
     """
@@ -75,22 +76,13 @@ def arrest_prediction(spark: SparkSession, tables_dir: str, holdout_mod: int = 5
         F.col("latitude").alias("lat_f"),
         F.col("longitude").alias("lon_f"),
     ).fillna(0.0, subset=["lat_f", "lon_f"])
+    numbers = ["domestic_f", "hour_f", "weekday_f", "month_f", "lat_f", "lon_f"]
+    hasher = FeatureHasher(inputCols=ARREST_CATEGORIES + numbers, outputCol="features", numFeatures=HASHED_FEATURES)
+    ensure_checkpoint_dir(spark)
+    hashed = hasher.transform(data).select("id", "label", "features").checkpoint()
     held = F.pmod(F.col("id"), F.lit(holdout_mod)) == 0
-    train, test = data.where(~held), data.where(held)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in ARREST_CATEGORIES]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_i" for c in ARREST_CATEGORIES],
-        outputCols=[f"{c}_v" for c in ARREST_CATEGORIES],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_v" for c in ARREST_CATEGORIES] + ["domestic_f", "hour_f", "weekday_f", "month_f", "lat_f", "lon_f"],
-        outputCol="features",
-        handleInvalid="keep",
-    )
     lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0, labelCol="label", featuresCol="features")
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
-    scored = model.transform(test)
+    scored = lr.fit(hashed.where(~held)).transform(hashed.where(held))
     return scored.select("id", vector_to_array("probability")[1].alias("arrest_probability"))
 
 
@@ -99,6 +91,7 @@ def arrest_prediction(spark: SparkSession, tables_dir: str, holdout_mod: int = 5
 LOG_MASKS = [
     (r"\b[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\b", "<UUID>"),
     (r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:[.,]\d+)?Z?", "<TS>"),
+    (r"\b(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) +\d{1,2} \d{2}:\d{2}:\d{2}\b", "<TS>"),
     (r"\b\d{1,3}(?:\.\d{1,3}){3}\b", "<IP>"),
     (r"\b0x[0-9a-fA-F]+\b", "<HEX>"),
     (r'"(?:[^"\\]|\\.)*"', '"<STR>"'),
@@ -119,23 +112,24 @@ def log_template_clusters(spark: SparkSession, tables_dir: str, max_values: int
     """Mine message templates from decoded lines and count lines per template and source.
 
     Drain-style: after masking variables, lines are grouped by token count and
-    first token; within a group, a token position holding more than
+    first fixed token (the one after a time, say); within a group, a token position holding more than
     ``max_values`` distinct tokens (estimated with HyperLogLog), or distinct
     tokens on more than half of the group's lines, is a variable and becomes
-    ``<*>``.  Only per-(group, position) counts are aggregated, so
-    no group of lines is ever gathered in one task.
+    ``<*>``.  Equal masked lines are counted first, and only
+    per-(group, position) counts are aggregated, so no group of lines is ever
+    gathered in one task.
     """
     acc = LF.accepted_logs(spark, tables_dir).select("source", "line")
     tok = acc.select(
         "source", F.split(F.trim(mask_line(F.col("line"))), r"\s+").alias("tokens")
     ).withColumn("tokens", F.when(F.col("tokens") == F.array(F.lit("")), F.array()).otherwise(F.col("tokens")))
-    tok = tok.withColumn("n_tokens", F.size("tokens")).withColumn(
-        "head", F.coalesce(F.try_element_at("tokens", F.lit(1)), F.lit(""))
-    )
+    tok = tok.groupBy("source", "tokens").agg(F.count(F.lit(1)).alias("lines"))
+    fixed = F.filter("tokens", lambda t: ~t.contains("<"))
+    tok = tok.withColumn("n_tokens", F.size("tokens")).withColumn("head", F.coalesce(F.try_element_at(fixed, F.lit(1)), F.lit("")))
     spread = (
-        tok.select("n_tokens", "head", F.posexplode("tokens").alias("pos", "token"))
+        tok.select("n_tokens", "head", "lines", F.posexplode("tokens").alias("pos", "token"))
         .groupBy("n_tokens", "head", "pos")
-        .agg(F.approx_count_distinct("token", 0.05).alias("values"), F.count(F.lit(1)).alias("lines"))
+        .agg(F.approx_count_distinct("token", 0.05).alias("values"), F.sum("lines").alias("lines"))
         .where((F.col("values") > max_values) | ((F.col("values") >= 2) & (F.col("values") * 2 > F.col("lines"))))
         .groupBy("n_tokens", "head")
         .agg(F.collect_set("pos").alias("variable"))
@@ -147,9 +141,7 @@ def log_template_clusters(spark: SparkSession, tables_dir: str, max_values: int
         F.transform("tokens", lambda t, i: F.when(F.array_contains("variable", i), F.lit(WILDCARD)).otherwise(t)),
         " ",
     )
-    counted = tagged.select("source", template.alias("template")).groupBy("template", "source").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    counted = tagged.select("source", template.alias("template"), "lines").groupBy("template", "source").agg(F.sum("lines").alias("lines"))
     return counted.select(F.xxhash64("template").alias("template_id"), "template", "source", "lines")
 
 
@@ -157,18 +149,32 @@ def log_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float =
     """Score each source-hour against that source's usual hours.
 
     Features per (source, ingestion hour): line count, share of ERROR/FATAL
-    lines and mean line bytes.  Each is turned into a z-score against the
-    mean and standard deviation of the source's hours; ``score`` is the
-    largest absolute z-score and ``anomalous`` marks scores above
-    ``threshold``.
+    lines, mean line bytes, and how far the payloads' byte profile lies from
+    the source's own (chi-square per byte of payload).  Each is turned into a
+    z-score against the mean and standard deviation of the source's hours;
+    ``score`` is the largest absolute z-score and ``anomalous`` marks scores
+    above ``threshold``.
     """
-    lv = LF.leveled_logs(spark, tables_dir)
-    hourly = lv.groupBy("source", F.date_trunc("hour", "ingested").alias("hour")).agg(
+    ensure_checkpoint_dir(spark)
+    hour = F.date_trunc("hour", "ingested").alias("hour")
+    profile = F.transform(F.sequence(F.lit(-128), F.lit(127)), lambda b: F.coalesce(F.try_element_at("character_map", b.cast("string")), F.lit(0)))
+    lv = LF.leveled_logs(spark, tables_dir).withColumn("profile", profile)
+    hours = lv.groupBy("source", hour).agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg(F.col("level").isin("ERROR", "FATAL").cast("double")).alias("error_share"),
         F.avg(utf8_length(F.col("line")).cast("double")).alias("mean_bytes"),
-    )
-    feats = ["lines", "error_share", "mean_bytes"]
+        F.array(*[F.sum(F.col("profile")[i]) for i in range(256)]).alias("counts"),
+    ).checkpoint()
+    usual = hours.groupBy("source").agg(F.array(*[F.sum(F.col("counts")[i]) for i in range(256)]).alias("usual"))
+
+    def total(counts: str) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n).cast("double")
+
+    compared = hours.join(usual, "source").withColumn("size", total("counts")).withColumn("share", F.col("size") / F.greatest(total("usual"), F.lit(1.0)))
+    terms = F.zip_with("counts", "usual", lambda n, u: F.when(u > 0, F.pow(n - u * F.col("share"), F.lit(2.0)) / F.greatest(u * F.col("share"), F.lit(1e-9))).otherwise(0.0))
+    shift = F.aggregate(terms, F.lit(0.0), lambda a, t: a + t) / F.greatest("size", F.lit(1.0))
+    hourly = compared.select("source", "hour", "lines", "error_share", "mean_bytes", shift.alias("profile_shift"))
+    feats = ["lines", "error_share", "mean_bytes", "profile_shift"]
     stats = hourly.groupBy("source").agg(
         *[F.avg(F.col(c).cast("double")).alias(f"{c}_mean") for c in feats],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"{c}_sd") for c in feats],
@@ -182,6 +188,7 @@ def log_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float =
     scored = joined.select(
         "source", "hour", "lines", "error_share", "mean_bytes",
         z("lines").alias("volume_z"), z("error_share").alias("error_z"), z("mean_bytes").alias("bytes_z"),
+        z("profile_shift").alias("profile_z"),
     )
-    score = F.greatest(F.abs("volume_z"), F.abs("error_z"), F.abs("bytes_z"))
+    score = F.greatest(F.abs("volume_z"), F.abs("error_z"), F.abs("bytes_z"), F.abs("profile_z"))
     return scored.withColumn("score", score).withColumn("anomalous", F.col("score") > threshold)

@@ -16,13 +16,17 @@ CHUNK_DAYS = 7
 CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "escape": '"'}
 
 
+#: Batch numbers from here on belong to separate loads, lower ones to a stream's batches.
+FIRST_LOAD = 1 << 48
+
+
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch={int(batch_id)}"
 
 
 def load_id(source: str) -> int:
     """A batch number for loading ``source``: the same at every rerun, and above any stream's."""
-    return (1 << 48) + int(hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:11], 16)
+    return FIRST_LOAD + int(hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:11], 16)
 
 
 def read_back(written: DataFrame, path: str) -> DataFrame:
