@@ -41,10 +41,10 @@ def log_message_records(spark: SparkSession, tables_dir: str, max_bytes: int = D
 def accepted_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted distinct log messages decoded with the default cap.
 
-    Copies are dropped after decoding, so only the columns a job uses are shuffled.
+    Copies are dropped first: unpacking costs more than the shuffle, which also
+    spreads it over all tasks.
     """
-    use_utc(spark)
-    return distinct_messages(L.accepted(L.log_message_records(read_table(spark, tables_dir, "log_feed"))))
+    return L.accepted(log_message_records(spark, tables_dir))
 
 
 def log_records(spark: SparkSession, tables_dir: str, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
