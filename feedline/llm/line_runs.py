@@ -1,9 +1,12 @@
 """Lines that recur across documents, counted in levelled sorted runs.
 
 Every batch of documents adds one run: the hashes of its lines, sorted, with
-the number of documents that hold each.  When a level has ``fan_in`` runs they
-are merged into one run of the next level, so an index fed by many batches
-stays a handful of tables and each hash is rewritten only once per level.
+the number of documents that hold each.  Lines that an earlier run has already
+found in enough documents are settled: an anti-join against the runs leaves
+them out, so the lines that recur most are stored once and not in every run.
+When a level has ``fan_in`` runs they are merged into one run of the next
+level, so an index fed by many batches stays a handful of tables and each hash
+is rewritten only once per level.
 Everything here is DataFrame operations.
 """
 
@@ -37,12 +40,16 @@ def key_hashes(key: Column) -> list[Column]:
 
 
 class LineRuns:
-    """An index of line hashes that grows batch by batch."""
+    """An index of line hashes that grows batch by batch.
 
-    def __init__(self, spark: SparkSession, *, fan_in: int = 4, min_chars: int = 1):
+    A line is counted until one run has it in ``min_docs`` documents.  With
+    ``min_docs=1`` each batch adds only the lines that no earlier one had.
+    """
+
+    def __init__(self, spark: SparkSession, *, min_docs: int = 10, fan_in: int = 4, min_chars: int = 1):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
-        self.spark, self.fan_in, self.min_chars = spark, fan_in, min_chars
+        self.spark, self.min_docs, self.fan_in, self.min_chars = spark, min_docs, fan_in, min_chars
         self.levels: list[list[DataFrame]] = []
 
     def _merged(self, runs: list[DataFrame]) -> DataFrame:
@@ -52,22 +59,24 @@ class LineRuns:
             return runs[0]
         return reduce(DataFrame.unionByName, runs).groupBy("h1", "h2").agg(F.sum("docs").alias("docs"))
 
-    def counts(self) -> DataFrame:
-        """Documents per line hash over all runs."""
-        return self._merged([run for level in self.levels for run in level])
+    def _runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
+
+    def common(self) -> DataFrame:
+        """``h1`` and ``h2`` of the lines that at least ``min_docs`` documents hold."""
+        return self._merged(self._runs()).where(F.col("docs") >= self.min_docs).select("h1", "h2")
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """The rows of ``lines`` (with h1 and h2) whose line is in no run yet."""
-        for run in (run for level in self.levels for run in level):
-            lines = lines.join(run, ["h1", "h2"], "left_anti")
-        return lines
+    def unsettled(self, lines: DataFrame) -> DataFrame:
+        """The rows of ``lines`` (with h1 and h2) whose line no run has in ``min_docs`` documents yet."""
+        runs = [run.where(F.col("docs") >= self.min_docs).select("h1", "h2") for run in self._runs()]
+        return lines.join(reduce(DataFrame.unionByName, runs), ["h1", "h2"], "left_anti") if runs else lines
 
     def add(self, docs: DataFrame, *, text_col: str = "text") -> None:
         """Add one batch; each row counts as one document, whatever its id."""
         keys = F.array_distinct(F.transform(lines_of(text_col), line_key))
         each = docs.select(F.explode(keys).alias("key")).where(F.length("key") >= self.min_chars)
         run = each.select(*key_hashes(F.col("key"))).groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("docs"))
-        self._store(run, 0)
+        self._store(self.unsettled(run), 0)
 
     def _store(self, run: DataFrame, level: int) -> None:
         if len(self.levels) == level:
@@ -112,8 +121,8 @@ def drop_lines(docs: DataFrame, unwanted: DataFrame, *, id_col: str = "doc_id",
 
 def drop_common_lines(batches: list[DataFrame], *, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents of all ``batches`` without the lines that ``min_docs`` of them share."""
-    runs = LineRuns(batches[0].sparkSession)
+    runs = LineRuns(batches[0].sparkSession, min_docs=min_docs)
     for batch in batches:
         runs.add(batch, text_col=text_col)
-    common = save_table(runs.counts().where(F.col("docs") >= min_docs), "common-lines")
+    common = save_table(runs.common(), "common-lines")
     return drop_lines(reduce(DataFrame.unionByName, batches), common, id_col=id_col, text_col=text_col)

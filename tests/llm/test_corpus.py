@@ -77,12 +77,20 @@ def test_common_lines(docs):
 
 
 def test_runs_are_compacted(spark, docs):
-    runs = line_runs.LineRuns(spark, fan_in=2)
+    runs = line_runs.LineRuns(spark, fan_in=2, min_docs=3)
     for _ in range(3):
-        runs.add(docs.limit(5))
+        runs.add(docs.where("doc_id < 7"))
     assert [len(level) for level in runs.levels] == [1, 1]
-    lines = docs.limit(5).select(*line_runs.key_hashes(line_runs.line_key(docs["text"])))
-    assert runs.unseen(lines.where("false")).count() == 0
+    # Two texts hold "one", so it is settled once the first two runs are merged.
+    assert [sorted(r.docs for r in level[0].collect()) for level in runs.levels] == [[1, 1], [2, 2, 4]]
+    assert runs.common().count() == 3
+
+
+def test_settled_lines_are_not_stored_again(spark):
+    runs = line_runs.LineRuns(spark, min_docs=1)
+    for lines in ("a\nb", "b\nc", "A \nc", None):
+        runs.add(spark.createDataFrame([(lines,)], "text string"))
+    assert [r.docs for r in runs.levels[1][0].collect()] == [1, 1, 1]
 
 
 def test_near_duplicates(docs, nothing):
