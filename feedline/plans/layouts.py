@@ -155,10 +155,16 @@ def publish_log_files(spark: SparkSession, tables_dir: str, now=None, out_dir: s
 
 
 def logs_files_backfill(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
-    """Append the log tree's lines to a logs table; return the appended rows."""
+    """Append the log tree's lines to a logs table; return the table's rows.
+
+    New ids follow the highest one of all other loads.
+    """
     out = output_dir(spark, "logs_files_backfill", out_dir)
-    rows = LT.logs_files_backfill(spark, tables_dir, now).withColumn("character_map", F.to_json("character_map"))
-    write_batch(rows, out, load_id(tables_dir), sort_within=["id"])
+    batch = load_id(tables_dir)
+    start = highest_id(spark, out, batch)
+    rows = LT.logs_files_backfill(spark, tables_dir, now, start).withColumn("character_map", F.to_json("character_map"))
+    reserve_ids(rows, out, batch, start)
+    write_batch(rows, out, batch, sort_within=["id"])
     return _logs_with_map(read_back(rows, out)).select(
         "id", "path", "line_no", "line", "ingested", "processed", "length", "source", "character_map"
     )

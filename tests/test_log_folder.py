@@ -50,3 +50,15 @@ def test_loads_of_folders_go_on_with_the_ids(spark, folder, scratch_dir):
 
     ids = ids_after_next_load()
     assert ids == ids_after_next_load() == list(range(1, len(ids) + 1)) and len(ids) > lines
+
+
+def test_backfills_go_on_with_the_ids(spark, scratch_dir):
+    def load(name, lines):
+        rows = [("/x.log", bytearray(b"line\n" * lines))]
+        spark.createDataFrame(rows, "path string, content binary").write.mode("overwrite").parquet(f"{scratch_dir}/{name}/log_files.parquet")
+        table = layouts.logs_files_backfill(spark, f"{scratch_dir}/{name}", "2024-01-01 00:00:00", f"{scratch_dir}/table")
+        return sorted(r.id for r in table.collect())
+
+    assert load("one", 3) == [1, 2, 3]
+    assert load("two", 2) == [1, 2, 3, 4, 5]
+    assert load("two", 2) == [1, 2, 3, 4, 5]
