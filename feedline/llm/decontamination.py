@@ -93,7 +93,7 @@ class PassageIndex:
         # A short text gets the most edits that still leave it a shared q-gram.
         self.edits = np.minimum((edit_share * sizes).astype(np.int64), sizes // GRAM - 1)
         self.needed = sizes + 1 - (self.edits + 1) * GRAM
-        self.band = int(2 * self.edits.max() + 1) if len(sizes) else 1
+        self.bands = 2 * self.edits + 1
         grams = [_grams(p) for p in self.patterns] or [np.zeros(0, np.uint64)]
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
@@ -107,8 +107,8 @@ class PassageIndex:
     def _slot(grams: np.ndarray) -> np.ndarray:
         return (grams * _SPREAD) >> np.uint64(64 - _FILTER_BITS)
 
-    def _shared(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pattern and diagonal of every q-gram that the text shares."""
+    def _shared(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pattern, place in the text and place in the pattern of every q-gram that the text shares."""
         grams = _grams(text)
         at = np.flatnonzero(self.filter[self._slot(grams)])
         found = np.searchsorted(self.grams, grams[at])
@@ -117,31 +117,43 @@ class PassageIndex:
         at, found = at[same], found[same]
         times = self.times[found]
         each = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        return self.owner[each], np.repeat(at, times) - self.place[each]
+        return self.owner[each], np.repeat(at, times), self.place[each]
 
-    def search(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Pattern, start, end and edits of the passages in folded text."""
+    def search(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Document, pattern, start, end and edits of the passages in folded text.
+
+        Document i is the text from ``bounds[i]`` to ``bounds[i + 1]``, and is searched by itself.
+        """
         if not len(self.grams) or len(text) < GRAM:
             return
-        pattern, diagonal = self._shared(text)
+        pattern, at, place = self._shared(text)
+        doc = np.searchsorted(bounds, at, "right") - 1
+        inside = at + GRAM <= bounds[doc + 1]
+        pattern, at, place, doc = pattern[inside], at[inside], place[inside], doc[inside]
         if not len(pattern):
             return
-        bands = (diagonal + PART_BYTES * 2) // self.band
-        span = np.int64(len(text) // self.band + PART_BYTES * 4 // self.band + 4)
-        key = pattern * span + bands
+        longest = max(map(len, self.patterns))
+        span = np.int64(len(text) + longest + 2)
+        band = (at - place + longest) // self.bands[pattern] + 1
+        key = (pattern * (len(bounds) - 1) + doc) * span + band
         cells, counts = np.unique(np.concatenate([key, key - 1]), return_counts=True)  # each band overlaps the next by half
-        good = counts >= self.needed[cells // span]
-        for cell in cells[good].tolist():
-            which, band = divmod(cell, int(span))
-            own, most = self.patterns[which], int(self.edits[which])
-            low = band * self.band - PART_BYTES * 2
-            start = max(0, low - most)
-            window = text[start : low + 2 * self.band + len(own) + most]
+        owners = cells // span
+        good = counts >= self.needed[owners // (len(bounds) - 1)]
+        for owner, band in zip(owners[good].tolist(), (cells[good] % span).tolist(), strict=True):
+            which, doc = divmod(owner, len(bounds) - 1)
+            own, most, width = self.patterns[which], int(self.edits[which]), int(self.bands[which])
+            first, last = int(bounds[doc]), int(bounds[doc + 1])
+            low = (band - 1) * width - longest - most
+            # Zeros, which no folded text has, stand for what lies outside the document.
+            window = np.zeros(2 * (width + most) + len(own), dtype=np.uint8)
+            begin, stop = max(low, first), min(low + len(window), last)
+            window[begin - low : stop - low] = text[begin:stop]
             exact = window.tobytes().find(own.tobytes())
             if exact >= 0:
-                yield which, start + exact, start + exact + len(own), 0
+                yield doc, which, low + exact, low + exact + len(own), 0
             elif match := aligned(own, window, most):
-                yield which, max(start, start + match[1] - len(own)), start + match[1], match[0]
+                end = low + match[1]
+                yield doc, which, max(first, end - len(own)), min(last, end), match[0]
 
 
 def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable:
@@ -152,13 +164,7 @@ def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable:
             text, source = folded(words.data)
             bounds = np.searchsorted(source, words.offsets)
             best: dict[tuple[int, int], tuple[int, int, int]] = {}
-            for which, start, end, edits in index.search(text):
-                middle = (start + end) // 2
-                doc = int(np.searchsorted(bounds, middle, "right")) - 1
-                # Edits at a text's ends may reach a few bytes into its neighbour.
-                start, end = max(start, int(bounds[doc])), min(end, int(bounds[doc + 1]))
-                if end - start < len(index.patterns[which]) - index.edits[which]:
-                    continue
+            for doc, which, start, end, edits in index.search(text, bounds):
                 key = (doc, index.items[which])
                 if key not in best or edits < best[key][2]:
                     best[key] = (start, end, edits)

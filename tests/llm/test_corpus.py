@@ -137,6 +137,17 @@ def test_benchmark_passages(spark, docs):
     assert {r.doc_id for r in clean.collect()} == set(range(len(TEXTS))) - holders
 
 
+def test_neighbouring_short_copies_of_a_benchmark_text(spark):
+    rng = random.Random(5)
+    say = lambda n: "".join(rng.choice("abcdefghij klm") for _ in range(n)).replace("  ", " a")
+    question, long_text = "how many apples are left in the red basket now", say(599)
+    docs = spark.createDataFrame([(i, question) for i in range(10)] + [(10, question[2:]), (11, "now")], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, question), (2, long_text)], "item_id long, text string")
+    got = decontamination.benchmark_passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.end, r.edits) for r in got if r.doc_id < 10) == [(i, 1, 0, len(question), 0) for i in range(10)]
+    assert [(r.item_id, r.edits) for r in got if r.doc_id >= 10] == [(1, 2)]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     if "TOKENIZER_DIR" not in os.environ:
