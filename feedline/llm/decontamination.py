@@ -5,6 +5,9 @@ by at most k edits still shares m + 1 - (k + 1) q of its q-grams, and all of
 them lie within k diagonals of each other.  So shared q-grams are counted in
 overlapping bands of diagonals, only bands that reach that number are kept,
 and those are aligned within the band.
+
+Each benchmark text is looked for as a whole, which allows the most edits, and
+in short parts that overlap, so that a quote of any stretch of it is found.
 """
 
 from __future__ import annotations
@@ -21,10 +24,12 @@ from feedline.llm.words import split_words
 
 GRAM = 10
 EDIT_SHARE = 0.08
-#: Benchmark texts longer than this are looked for in parts, so that a long excerpt is found too.
-PART_BYTES = 400
+#: A whole text much longer than this is looked for in pieces of about this size.
+PIECE_BYTES = 400
+#: Short parts begin this far apart.  Any excerpt of 63 bytes or more holds a whole one.
+PART_BYTES, PART_STEP = 48, 16
 #: Benchmark text sent along with one pass over the documents.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _HITS = "id long, item long, start long, end long, edits int"
 _FOLD = np.full(256, 0x20, dtype=np.uint8)
@@ -80,15 +85,21 @@ class PassageIndex:
     """Q-grams of a bounded block of benchmark texts."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
-        self.items, self.patterns = [], []
+        wholes, cuts = [], []
         for item, text in items:
             whole = folded(np.frombuffer(text.encode(), dtype=np.uint8))[0]
-            whole = whole[:-1] if len(whole) and whole[-1] == 0x20 else whole
-            parts = max(1, round(len(whole) / PART_BYTES))
-            for part in np.array_split(whole, parts):
-                if len(part) >= GRAM:
-                    self.items.append(item)
-                    self.patterns.append(part)
+            wholes.append((item, whole[:-1] if len(whole) and whole[-1] == 0x20 else whole))
+        for item, whole in wholes:
+            edges = np.linspace(0, len(whole), max(1, round(len(whole) / PIECE_BYTES)) + 1).astype(int).tolist()
+            cuts += [(item, whole, a, b) for a, b in zip(edges, edges[1:], strict=False) if b - a >= GRAM]
+        self.pieces = len(cuts)
+        for item, whole in wholes:
+            last = len(whole) - PART_BYTES
+            if last > 0:
+                cuts += [(item, whole, a, a + PART_BYTES) for a in [*range(0, last, PART_STEP), last]]
+        #: Item, whole text, start and end of each pattern: first the pieces, then the short parts.
+        self.cuts = cuts
+        self.patterns = [whole[a:b] for _, whole, a, b in cuts]
         sizes = np.array([len(p) for p in self.patterns], dtype=np.int64)
         # A short text gets the most edits that still leave it a shared q-gram.
         self.edits = np.minimum((edit_share * sizes).astype(np.int64), sizes // GRAM - 1)
@@ -119,19 +130,29 @@ class PassageIndex:
         each = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
         return self.owner[each], np.repeat(at, times), self.place[each]
 
-    def search(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Document, pattern, start, end and edits of the passages in folded text.
+    def _verbatim(self, which: int, start: int, text: np.ndarray, first: int, last: int) -> tuple[int, int]:
+        """How far the benchmark text goes on unchanged around a pattern found at ``start``."""
+        _, whole, a, b = self.cuts[which]
+        end = start + b - a
+        before, after = min(a, start - first), min(len(whole) - b, last - end)
+        left = np.flatnonzero(whole[a - before : a] != text[start - before : start])
+        right = np.flatnonzero(whole[b : b + after] != text[end : end + after])
+        return start - (before - 1 - int(left[-1]) if len(left) else before), end + (int(right[0]) if len(right) else after)
+
+    def search(self, text: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int, int]]:
+        """Pattern, start, end and edits of the best passage in folded text, by document and item.
 
         Document i is the text from ``bounds[i]`` to ``bounds[i + 1]``, and is searched by itself.
         """
+        best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
         if not len(self.grams) or len(text) < GRAM:
-            return
+            return best
         pattern, at, place = self._shared(text)
         doc = np.searchsorted(bounds, at, "right") - 1
         inside = at + GRAM <= bounds[doc + 1]
         pattern, at, place, doc = pattern[inside], at[inside], place[inside], doc[inside]
         if not len(pattern):
-            return
+            return best
         longest = max(map(len, self.patterns))
         span = np.int64(len(text) + longest + 2)
         band = (at - place + longest) // self.bands[pattern] + 1
@@ -141,6 +162,10 @@ class PassageIndex:
         good = counts >= self.needed[owners // (len(bounds) - 1)]
         for owner, band in zip(owners[good].tolist(), (cells[good] % span).tolist(), strict=True):
             which, doc = divmod(owner, len(bounds) - 1)
+            key = (doc, self.cuts[which][0])
+            known = best.get(key)
+            if known and (known[3] == 0 or known[0] < self.pieces <= which):
+                continue
             own, most, width = self.patterns[which], int(self.edits[which]), int(self.bands[which])
             first, last = int(bounds[doc]), int(bounds[doc + 1])
             low = (band - 1) * width - longest - most
@@ -150,10 +175,11 @@ class PassageIndex:
             window[begin - low : stop - low] = text[begin:stop]
             exact = window.tobytes().find(own.tobytes())
             if exact >= 0:
-                yield doc, which, low + exact, low + exact + len(own), 0
-            elif match := aligned(own, window, most):
+                best[key] = (which, *self._verbatim(which, low + exact, text, first, last), 0)
+            elif (match := aligned(own, window, most)) and (not known or match[0] < known[3]):
                 end = low + match[1]
-                yield doc, which, max(first, end - len(own)), min(last, end), match[0]
+                best[key] = (which, max(first, end - len(own)), min(last, end), match[0])
+        return best
 
 
 def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable:
@@ -163,15 +189,11 @@ def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable:
             words = split_words(batch["text"])
             text, source = folded(words.data)
             bounds = np.searchsorted(source, words.offsets)
-            best: dict[tuple[int, int], tuple[int, int, int]] = {}
-            for doc, which, start, end, edits in index.search(text, bounds):
-                key = (doc, index.items[which])
-                if key not in best or edits < best[key][2]:
-                    best[key] = (start, end, edits)
+            best = index.search(text, bounds)
             if not best:
                 continue
             ids, rows = batch["id"], []
-            for (doc, item), (start, end, edits) in best.items():
+            for (doc, item), (_, start, end, edits) in best.items():
                 text_start = words.offsets[doc]
                 points = [int(np.count_nonzero((words.data[text_start : source[b] + extra] & 0xC0) != 0x80)) for b, extra in ((start, 0), (end - 1, 1))]
                 rows.append({"id": ids[doc].as_py(), "item": item, "start": points[0], "end": points[1], "edits": edits})
@@ -183,7 +205,11 @@ def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable:
 def benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", edit_share: float = EDIT_SHARE
 ) -> DataFrame:
-    """One row per document and benchmark text found in it.
+    """One row per document and benchmark text found in it, whole or in part.
+
+    A text is found as a whole with up to ``edit_share`` of its bytes edited,
+    and so is any excerpt that holds one of its short parts: every verbatim
+    excerpt of 63 bytes or more does, punctuation and repeated spaces not counted.
 
     Columns: ``id_col``, ``item_col``, ``start`` and ``end`` of the best match
     (code points) and ``edits``.  Case, punctuation and spacing do not count

@@ -94,5 +94,5 @@ def repeated_span_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that hold a benchmark text, give or take 8% of its characters."""
+    """Documents that hold a benchmark text or an excerpt of it, give or take 8% of its characters."""
     return decontamination.benchmark_passages(documents_table(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))

@@ -148,6 +148,21 @@ def test_neighbouring_short_copies_of_a_benchmark_text(spark):
     assert [(r.item_id, r.edits) for r in got if r.doc_id >= 10] == [(1, 2)]
 
 
+def test_excerpts_of_benchmark_texts(spark):
+    rng = random.Random(6)
+    say = lambda n: " ".join("".join(rng.choice("abcdefghijklm") for _ in range(rng.randint(2, 9))) for _ in range(n))[:n]
+    texts = {1: say(1200), 2: say(599), 3: say(90)}
+    spans = [(1, 100, 700), (2, 0, 479), (3, 0, 72), *((i, a, a + 64) for i in texts for a in range(0, len(texts[i]) - 63, 13))]
+    quotes = [texts[i][a:b].strip() for i, a, b in spans]
+    docs = spark.createDataFrame([(k, f"{say(200)} ... {q} ... {say(80)}") for k, q in enumerate(quotes)], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    assert {k: r.item_id for k, r in got.items()} == {k: i for k, (i, _, _) in enumerate(spans)}
+    bodies = {r.doc_id: r.text for r in docs.collect()}
+    assert all(quotes[k] in bodies[k][r.start : r.end] for k, r in got.items() if r.edits == 0)
+    assert all(r.edits == 0 for r in got.values())
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     if "TOKENIZER_DIR" not in os.environ:
