@@ -19,12 +19,11 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def common_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped from each document because at least 10 documents hold them.
 
-    The table's files arrive as four batches, as a growing corpus would.
+    The table's rows arrive as four batches, as a growing corpus would.
     """
     docs = documents_table(spark, tables_dir)
-    files = sorted(docs.inputFiles())
-    groups = [files[i::4] for i in range(4) if files[i::4]]
-    batches = [spark.read.schema(docs.schema).parquet(*group) for group in groups] or [docs]
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(4))
+    batches = [docs.where(batch == i) for i in range(4)]
     kept = line_runs.drop_common_lines(batches, min_docs=10)
     text = F.coalesce("text", F.lit(""))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))

@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from feedline.llm import decontamination, exact_duplicates, line_runs, near_duplicates, packing, quality, repeated_spans, secret_scan, token_files, warc
+from feedline.llm import decontamination, exact_duplicates, jobs, line_runs, near_duplicates, packing, quality, repeated_spans, secret_scan, token_files, warc
 from feedline.llm.tokens import WordEncoder, read_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -137,6 +137,16 @@ def test_benchmark_passages(spark, docs):
     assert {r.doc_id for r in clean.collect()} == set(range(len(TEXTS))) - holders
 
 
+def test_a_table_in_one_file_arrives_in_batches(spark, docs, tmp_path, monkeypatch):
+    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    added, add = [], line_runs.LineRuns.add
+    monkeypatch.setattr(line_runs.LineRuns, "add", lambda self, batch, **how: (added.append(batch.count()), add(self, batch, **how)))
+    got = jobs.common_line_removal(spark, str(tmp_path))
+    assert len(added) == 4 and all(added) and sum(added) == len(TEXTS)
+    whole = line_runs.drop_common_lines([docs], min_docs=10)
+    assert {(r.doc_id, r.n_lines, r.n_dropped) for r in got.collect()} == {(r.doc_id, r.n_lines, r.n_dropped) for r in whole.collect()}
+
+
 def test_neighbouring_short_copies_of_a_benchmark_text(spark):
     rng = random.Random(5)
     say = lambda n: "".join(rng.choice("abcdefghij klm") for _ in range(n)).replace("  ", " a")
