@@ -114,7 +114,7 @@ def _packer(tokenizer_json: str, capacity: int, end_id: int) -> Callable:
             return pa.RecordBatch.from_arrays(columns, names=names)
 
         for batch in batches:
-            texts = encoder.encode_batch(batch["text"].to_pylist())
+            texts = encoder.encode_batch(batch["text"])
             for doc_id, ids in zip(batch["id"].to_pylist(), texts, strict=True):
                 whole = len(ids) // capacity * capacity
                 for start in range(0, whole, capacity):

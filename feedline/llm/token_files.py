@@ -99,7 +99,7 @@ def _writer(folder: str, tokenizer_json: str, end_id: int) -> Callable:
             if batch.num_rows and writer is None:
                 out, path = open_new(folder, "tokens", ".zst")
                 writer = TokenFileWriter(out)
-            texts = encoder.encode_batch(batch["text"].to_pylist())
+            texts = encoder.encode_batch(batch["text"])
             for doc_id, ids in zip(batch["id"].to_pylist(), texts, strict=True):
                 writer.add(doc_id, ids)
         if writer is not None:

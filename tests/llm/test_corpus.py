@@ -8,9 +8,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
-from feedline.llm import decontamination, exact_duplicates, jobs, line_runs, near_duplicates, packing, quality, repeated_spans, secret_scan, token_files, warc
+from feedline.llm import decontamination, exact_duplicates, jobs, line_runs, near_duplicates, packing, quality, repeated_spans, secret_scan, token_files, tokens, warc
 from feedline.llm.tokens import WordEncoder, read_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -180,16 +182,23 @@ def tokenizer():
     return read_tokenizer()
 
 
-def test_words_encode_like_whole_texts(tokenizer):
-    encoder, rng = WordEncoder(tokenizer, 9), random.Random(2)
-    parts = [" ", "  ", "\n", "a", "The", "é", "12", "'s", "!", "　", "\x1c", "<|endoftext|>", "漢", " the", "\r\n", "_"]
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encode_like_whole_texts(tokenizer, name, monkeypatch):
+    monkeypatch.setattr(tokens, "PIECE_CHARS", 900)  # so that some texts are cut and some share a piece
+    rng = random.Random(2)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    library.encode_special_tokens = True
+    parts = [" ", "  ", "\n", "a", "The", "é", "12", "'s", "!", "　", "\x1c", "<|endoftext|>", "漢", "ΑΣ", "\u0301", "İ", " the", "\r\n", "_"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(2000)]
-    want = [e.ids + [9] for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [x.tolist() for x in encoder.encode_batch(texts)] == want
+    texts += ["", " ".join(texts), "x" * 2000 + " y", "a", None]
+    want = [e.ids + [9] for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    encoder = WordEncoder(read_tokenizer(name=name), 9)
+    assert [x.tolist() for x in encoder.encode_batch(pa.array(texts))] == want
+    assert list(encoder.encode_batch(pa.array([], pa.string()))) == []
 
 
 def test_token_files_and_packing(docs, nothing, tokenizer):
-    ids = {i: x for i, x in enumerate(WordEncoder(tokenizer, 0).encode_batch(TEXTS))}
+    ids = {i: x for i, x in enumerate(WordEncoder(tokenizer, 0).encode_batch(pa.array(TEXTS)))}
     files = token_files.write_token_files(docs, tokenizer, end_id=0)
     start = 0
     for i, r in enumerate(sorted(token_files.read_token_files(files).collect())):
