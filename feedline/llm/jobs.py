@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import decontamination, exact_duplicates, line_runs, near_duplicates, packing, quality, repeated_spans, secret_scan, token_files, warc
+from feedline.llm import decontamination, exact_duplicates, length_packing, line_runs, near_duplicates, packing, quality, repeated_spans, secret_scan, token_files, warc
 from feedline.llm.tables import documents_table
 from feedline.llm.tokens import read_tokenizer
 from feedline.session import read_table
@@ -42,6 +42,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def whole_document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in few sequences of 2048 tokens, only longer documents cut; one row per piece."""
+    tokenizer = read_tokenizer(name="word_bpe_49k.json")
+    pieces = length_packing.pack_whole_documents(documents_table(spark, tables_dir), tokenizer, capacity=2048, end_id=0)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def archived_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to web archives, then read back capture by capture."""
     files = warc.write_archives(read_table(spark, tables_dir, "pages"))

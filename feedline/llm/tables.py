@@ -21,14 +21,14 @@ def bounded_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def save_table(df: DataFrame, label: str) -> DataFrame:
+def save_table(df: DataFrame, label: str, *, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder in the cluster's shared folder and read it back.
 
     Later steps start from the files, so an executor lost afterwards costs no
     recomputation, and nothing downstream evaluates ``df`` a second time.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
