@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import decontamination, exact_duplicates, length_packing, line_runs, near_duplicates, packing, quality, repeated_spans, secret_scan, token_files, warc
+from feedline.llm import decontamination, exact_duplicates, length_packing, line_runs, near_duplicates, packing, periodic_runs, quality, repeated_spans, secret_scan, token_files, warc
 from feedline.llm.tables import documents_table
 from feedline.llm.tokens import read_tokenizer
 from feedline.session import read_table
@@ -102,3 +102,21 @@ def repeated_span_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark text or an excerpt of it, give or take 8% of its characters."""
     return decontamination.benchmark_passages(documents_table(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document: its repeating stretches, the longest one, and a digest of the text without the repetitions."""
+    found = periodic_runs.collapse_repetitions(docs)
+    # The longest; of equal ones that which starts first, then the one with the smaller period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-best["start"]).alias("start"),
+        best["length"].alias("length"),
+        (-best["period"]).alias("period"),
+        F.floor(best["length"] * 1000 / -best["period"]).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
