@@ -35,11 +35,11 @@ SENSITIVE = {
 PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|redacted|your[_-]|dummy|^(none|null|true|false|undefined)$|^[x*.]+$|^[$<{%]")
 MIN_LITERAL, REPORTED_SCORE = 8, 0.55
 
-_SEPARATOR = re.compile(r":=|=>|[:=]")
-_NAME_BEFORE = re.compile(r"([A-Za-z_][\w.-]*)[\"']?\]?[ \t]*$")
+# A name with the operator after it. Names are taken whole, so a text is searched in linear time.
+_TARGET = re.compile(r"(?<![\w.-])([\w.-]++)[\"']?\]?[ \t]*+([=!<>]=+|=>|:=|[:=])")
+_NAME_START = re.compile(r"[A-Za-z_]")
 _VALUE = re.compile(r"[ \t]*(?:[brufBRUF]{0,2}(?:\"(?P<dq>(?:[^\"\\\n]|\\.)*)\"|'(?P<sq>(?:[^'\\\n]|\\.)*)')|(?P<bare>[^\s\"'#;,(){}\[\]]+))")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
-_LOOK_BACK = 160
 
 
 class Span(NamedTuple):
@@ -71,18 +71,19 @@ def literal_score(value: str) -> float:
 def assignments(text: str) -> Iterator[tuple[str, int, int]]:
     """Each target name with the span of the literal it holds, constants resolved."""
     constants: dict[str, tuple[int, int]] = {}
-    for separator in _SEPARATOR.finditer(text):
-        at = separator.start()
-        name = _NAME_BEFORE.search(text[max(0, at - _LOOK_BACK) : at])
-        value = _VALUE.match(text, separator.end()) if name else None
-        if value is None or text[at - 1 : at] in "!<>":
+    for target in _TARGET.finditer(text):
+        begin = _NAME_START.search(target[1])
+        compares = target[2][0] in "=!<>" and target[2][1:2] == "="
+        value = _VALUE.match(text, target.end()) if begin and not compares else None
+        if value is None:
             continue
+        name = target[1][begin.start() :]
         if value["bare"] is not None:
             span = constants.get(value["bare"], value.span("bare"))
         else:
             span = value.span("dq" if value["dq"] is not None else "sq")
-        constants[name[1]] = span
-        yield name[1], *span
+        constants[name] = span
+        yield name, *span
 
 
 def find_secrets(text: str) -> list[Span]:

@@ -2,6 +2,7 @@
 
 import collections
 import gzip
+import hashlib
 import io
 import os
 import random
@@ -244,6 +245,35 @@ def test_secrets_in_configuration():
     assert found == [("literal", "q8Zr!t2Lw9xK", "admin_password"), ("assign", "api_key=AB12cd34EF", "api_key")]
 
 
+def test_far_names_and_comparisons():
+    # Invented credentials.
+    far = "admin_password" + " " * 170 + "= 'q8Zr!t2Lw9xK'"
+    assert [s.name for s in secret_scan.find_secrets(far)] == ["admin_password"]
+    compared = "DB = 'q8Zr!t2Lw9xK'\nif DB == other and DB != third:\n    admin_password = DB\n"
+    assert [(s.name, compared[s.start : s.end]) for s in secret_scan.find_secrets(compared)] == [("admin_password", "q8Zr!t2Lw9xK")]
+    assert secret_scan.find_secrets("w" * 300_000 + " " * 300_000) == []
+
+
+def test_secret_report_against_plain_patterns(spark, tmp_path):
+    # Invented credentials between random characters.
+    rng = random.Random(9)
+    parts = ["password", "Token", "api_key", "apikey", "'", '"', " ", ": ", "=", "==", "é", "\n", "AKIA", "ABCD1234" * 2, "0123456789abcdef" * 2, "a1", "hunter-22.x/", "\t"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(400)), "secret=" + "x" * 100_000]
+    spark.createDataFrame(list(enumerate(texts)) + [(1, "")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rules = {
+        "assign": (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+        "access": (r"AKIA[A-Z0-9]+", 0, 16),
+        "hex": (r"[0-9a-f]+", 0, 32),
+    }
+    for r in jobs.secret_spans(spark, str(tmp_path)).collect():
+        text = texts[r.doc_id] or ""
+        found = [(m.start(), k, m.end(), kind) for k, (kind, (rule, part, least)) in enumerate(rules.items()) for m in re.finditer(rule, text) if len(m[part]) >= least]
+        plain = [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found)]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(f[3] == kind for f in found) for kind in rules)
+        assert r.base_sha256 == hashlib.sha256(",".join(plain).encode()).hexdigest()
+        assert set(plain) <= set(r.spans.split(",")) | {""}
+
+
 def test_quality_model_learns_shape(spark, docs):
     x = np.random.default_rng(3).random((4000, len(quality.FEATURES)))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)  # only a pair of features tells
