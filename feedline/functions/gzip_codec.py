@@ -9,9 +9,9 @@ Python objects are built.  Only the zlib call itself is per row.
 from __future__ import annotations
 
 import gzip
-import zlib
-
 import sys
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ DEFAULT_MAX_BYTES = 1 << 20
 LEGACY_MAX_BYTES = 256
 
 _CHUNK = 1 << 16
+# Characters of unpacked text handed back at once.
+OUTPUT_CHARS = 16 << 20
 
 UNPACKED_TYPE = "line string, status string, truncated boolean"
 
@@ -83,6 +85,14 @@ def _rows_of(payload: pa.Array):
             yield view[offsets[i] : offsets[i + 1]].tobytes()
 
 
+def _unpacked_array(rows: list[tuple]) -> pa.Array:
+    lines, states, cut = zip(*rows, strict=True)
+    return pa.StructArray.from_arrays(
+        [pa.array(lines, pa.string()), pa.array(states, pa.string()), pa.array(cut, pa.bool_())],
+        names=["line", "status", "truncated"],
+    )
+
+
 def unpack_payload(payload: Column, max_bytes: int = DEFAULT_MAX_BYTES) -> Column:
     """Struct ``(line, status, truncated)`` of a gzip payload column (array<tinyint>)."""
     cap = int(max_bytes)
@@ -90,22 +100,18 @@ def unpack_payload(payload: Column, max_bytes: int = DEFAULT_MAX_BYTES) -> Colum
         raise ValueError("max_bytes must be positive")
 
     @arrow_udf(UNPACKED_TYPE)
-    def _unpack(p: pa.Array) -> pa.Array:
-        lines, states, cut = [], [], []
-        for data in _rows_of(p):
-            if data is None:
-                lines.append(None)
-                states.append(None)
-                cut.append(None)
-                continue
-            line, state, truncated = gunzip_text(data, cap)
-            lines.append(line)
-            states.append(state)
-            cut.append(truncated)
-        return pa.StructArray.from_arrays(
-            [pa.array(lines, pa.string()), pa.array(states, pa.string()), pa.array(cut, pa.bool_())],
-            names=["line", "status", "truncated"],
-        )
+    def _unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows, held = [], 0
+            for data in _rows_of(batch):
+                rows.append((None, None, None) if data is None else gunzip_text(data, cap))
+                held += len(rows[-1][0] or "")
+                # A small payload may unpack to a thousand times its size, so the text decides where to cut.
+                if held >= OUTPUT_CHARS:
+                    yield _unpacked_array(rows)
+                    rows, held = [], 0
+            if rows:
+                yield _unpacked_array(rows)
 
     return _unpack(payload)
 

@@ -5,8 +5,9 @@ import gzip
 import json
 from collections import Counter
 
+from pyspark.sql import functions as F
 
-from feedline.functions.gzip_codec import gunzip_text
+from feedline.functions.gzip_codec import gunzip_text, pack_text, unpack_payload
 from feedline.operators import logs as L
 
 # gzip of b"hello" with a zero mtime and best compression, as signed bytes.
@@ -132,3 +133,11 @@ def test_log_rows_store_profile_as_json(spark):
     row = L.log_rows(L.log_message_records(df)).first()
     assert json.loads(row["character_map"]) == {"1": 1, "2": 2}
     assert row["line"] == "" and row["length"] == 3
+
+
+def test_small_payloads_that_unpack_to_gigabytes(spark):
+    # A compressed line of 1 MiB takes about 1 KB, so a single input batch holds all of them.
+    line = spark.range(1).select(pack_text(F.repeat(F.lit("a"), 1 << 20)).alias("payload"))
+    payloads = line.select(F.explode(F.array_repeat("payload", 2100)).alias("payload"))
+    got = payloads.select(unpack_payload(F.col("payload")).alias("u")).agg(F.count("*"), F.sum(F.length("u.line")), F.count_if("u.truncated"))
+    assert tuple(got.first()) == (2100, 2100 << 20, 0)
