@@ -216,15 +216,20 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={int(version)}")
 
 
-def read_latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete snapshot written by ``write_version``, or None."""
-    versions = list_versions(spark, path)
+def add_to_version(counts: DataFrame, path: str, version: int, keys: Sequence[str]) -> None:
+    """Add ``counts`` to the newest snapshot before ``version`` and write the sums per key as that version.
+
+    Keys whose sums are all zero are left out.
+    """
+    before, values = read_latest_version(counts.sparkSession, path, before=version), [c for c in counts.columns if c not in keys]
+    rows = counts if before is None else counts.unionByName(before)
+    sums = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    write_version(sums.where(F.greatest(*[F.abs(c) for c in values], F.lit(0)) > 0), path, version)
+
+
+def read_latest_version(spark: SparkSession, path: str, *, before: int | None = None) -> DataFrame | None:
+    """The newest complete snapshot (of those before a version) written by ``write_version``, or None."""
+    versions = [n for n in list_versions(spark, path) if before is None or n < before]
     if not versions:
         return None
     return spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedline.operators import crimes as C
 from feedline.plans import crime_feed, layouts, log_feed, stream_jobs
 from feedline.sinks import changes as changes_sink
+from feedline.sinks import offset_ledger as ledger_sink
 
 
 def split_capture(src_dir, table, dest, parts):
@@ -89,6 +90,46 @@ def test_upsert_stream_equals_latest_version(spark, sf001, crime_capture, scratc
     assert rows_of(again) == rows_of(want)
 
 
+@pytest.mark.parametrize("max_files", [1, 5])
+def test_clearance_counts_current_versions(spark, sf001, crime_capture, scratch_dir, max_files):
+    got = stream_jobs.district_clearance_stream(spark, crime_capture, out_dir=f"{scratch_dir}/c", max_files=max_files)
+    want = crime_feed.crimes_latest_version(spark, sf001).groupBy("district").agg(
+        F.count("*"), F.count_if("arrest"), F.sum(F.col("ward").cast("long")))
+    assert rows_of(got) == rows_of(want)
+
+
+def test_ledger_knows_every_message(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(changes_sink, "MERGE_EVERY", 2)
+    ledger, taken = f"{scratch_dir}/table/_taken", set()
+    keys = {b: [(p, o) for p in (0, 7) for o in offsets] for b, offsets in enumerate(
+        [[0, 1, 8, 32768], [1, 9, 32769, 70000], range(30000, 33000), [0, 10**12], [5, 0, 31000], range(40)])}
+
+    def messages(batch):
+        return spark.createDataFrame(keys[batch], "msg_partition int, msg_offset long")
+
+    for batch in keys:
+        new = sorted(set(keys[batch]) - taken)
+        for _ in range(2):  # the second time as after a stop before the batch was committed
+            assert rows_of(ledger_sink.unseen_messages(messages(batch), ledger, batch)) == new
+            ledger_sink.note_messages(messages(batch), ledger, batch)
+        taken |= set(keys[batch])
+    assert ledger_sink.unseen_messages(messages(0).limit(0), ledger, 99).count() == 0
+    sizes = changes_sink.read_change_sets(spark, ledger, ledger_sink._united).select(F.sum(F.bitmap_count("taken")))
+    assert sizes.first()[0] == len(taken)
+
+
+def test_a_new_batch_of_old_messages_adds_nothing(spark, crime_capture, scratch_dir):
+    folder, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
+    os.makedirs(folder)
+    data = pq.read_table(f"{crime_capture}/crime_feed-000.parquet")
+    before = None
+    for n in range(3):  # the same messages, captured again after a restart
+        pq.write_table(data, f"{folder}/crime_feed-{n}.parquet")
+        stored = [rows_of(stream_jobs.crimes_stream_ingest(spark, folder, out_dir=out)), rows_of(stream_jobs.running_district_totals(spark, folder, out_dir=f"{out}/t"))]
+        assert before in (None, stored)
+        before = stored
+
+
 def test_broken_off_and_repeated_change_sets_lose_no_key(spark, scratch_dir):
     table = f"{scratch_dir}/state"
 
