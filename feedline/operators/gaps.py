@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedline.session import ensure_checkpoint_dir
+
 
 def offset_gaps(messages: DataFrame, partition_col: str = "msg_partition", offset_col: str = "msg_offset") -> DataFrame:
     """Maximal runs of absent offsets strictly inside each partition's range.
@@ -16,12 +18,14 @@ def offset_gaps(messages: DataFrame, partition_col: str = "msg_partition", offse
     slice's last offset, which needs only one small row per slice.
     """
     spark = messages.sparkSession
+    ensure_checkpoint_dir(spark)
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     offs = (
         messages.select(partition_col, offset_col)
         .distinct()
         .repartitionByRange(nparts, partition_col, offset_col)
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint()  # so that every use below sees the same slices
     )
     inner = Window.partitionBy("_part", partition_col).orderBy(offset_col)
     local = (

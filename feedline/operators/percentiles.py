@@ -55,7 +55,8 @@ def exact_percentiles(
         .agg(F.count(F.lit(1)).alias("_cnt"))
         .checkpoint()
     )
-    counts = grouped.repartitionByRange(nparts, group, value).withColumn("_part", F.spark_partition_id())
+    # Saved, so that every use below sees the same slices.
+    counts = grouped.repartitionByRange(nparts, group, value).withColumn("_part", F.spark_partition_id()).checkpoint()
     # Running count inside each (partition, group) slice; a slice is bounded
     # by the partition size, so this window never holds a whole hot group.
     local = Window.partitionBy("_part", group).orderBy(value).rowsBetween(

@@ -22,7 +22,7 @@ from feedline.plans import crime_feed as CF
 from feedline.plans import log_feed as LF
 from feedline.plans import log_tree as LT
 from feedline.session import output_dir
-from feedline.sinks.log_ids import highest_id, reserve_ids
+from feedline.sinks.log_ids import claim_ids
 from feedline.sinks.spool import publish_to_spool
 from feedline.sinks.tables import (
     CSV_EXACT,
@@ -157,13 +157,12 @@ def publish_log_files(spark: SparkSession, tables_dir: str, now=None, out_dir: s
 def logs_files_backfill(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
     """Append the log tree's lines to a logs table; return the table's rows.
 
-    New ids follow the highest one of all other loads.
+    New ids follow those that other loads have claimed.
     """
     out = output_dir(spark, "logs_files_backfill", out_dir)
     batch = load_id(tables_dir)
-    start = highest_id(spark, out, batch)
+    start = claim_ids(spark, out, batch, LT.read_log_tree(spark, tables_dir).count())
     rows = LT.logs_files_backfill(spark, tables_dir, now, start).withColumn("character_map", F.to_json("character_map"))
-    reserve_ids(rows, out, batch, start)
     write_batch(rows, out, batch, sort_within=["id"])
     return _logs_with_map(read_back(rows, out)).select(
         "id", "path", "line_no", "line", "ingested", "processed", "length", "source", "character_map"
@@ -173,15 +172,14 @@ def logs_files_backfill(spark: SparkSession, tables_dir: str, now=None, out_dir:
 def append_log_folder(spark: SparkSession, root: str, logs_table: str, now=None) -> DataFrame:
     """Append every line of a real folder to a logs table; return the whole table.
 
-    New ids follow the highest one in the table.  Loading the same folder
+    New ids follow those that other loads have claimed.  Loading the same folder
     again replaces its own rows only.  ``load`` tells rows of streams
     (``topic``) from those of folders.
     """
     batch = load_id(root)
-    start = highest_id(spark, logs_table, batch)
     lines = LT.folder_records(spark, root, now).withColumn("character_map", F.to_json("character_map")).persist()
+    start = claim_ids(spark, logs_table, batch, lines.count())
     rows = assign_ids(lines, ["path", "position"], start_after=start).select(*L.LOGS_TABLE_COLUMNS)
-    reserve_ids(rows, logs_table, batch, start)
     chunked = add_chunk(rows, "processed")
     write_batch(chunked, logs_table, batch, partition_by=["chunk"], sort_within=["id", "processed"])
     lines.unpersist()

@@ -3,14 +3,17 @@
 import math
 import random
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
+from feedline.operators import ids as ids_module
 from feedline.operators.gaps import offset_gaps
 from feedline.operators.ids import assign_ids
 from feedline.operators.percentiles import approx_percentiles, exact_percentiles
 from feedline.operators.topk import top_k_with_ties
 from feedline.operators.versions import latest_versions
+from feedline.sinks.log_ids import claim_ids
 from feedline.sources.log_tree import log_tree_lines
 
 
@@ -81,6 +84,40 @@ def test_assign_ids_dense_and_repeatable(spark):
     assert first == again
 
 
+def test_ids_of_many_ranges_follow_the_keys(spark, monkeypatch):
+    monkeypatch.setattr(ids_module, "SLICE_ROWS", 50)
+    rows = [(p, None if o == 7 else o, "text") for p in range(3) for o in range(200)]
+    got = assign_ids(spark.createDataFrame(rows, "p int, o bigint, v string").repartition(5), ["p", "o"], start_after=10)
+    assert got.columns == ["p", "o", "v", "id"]
+    ordered = sorted(got.collect(), key=lambda r: r.id)
+    assert [r.id for r in ordered] == list(range(11, 611))
+    assert [(r.p, r.o) for r in ordered] == sorted(((p, o) for p, o, _ in rows), key=lambda k: (k[0], -1 if k[1] is None else k[1]))
+    assert assign_ids(got.drop("id").limit(0), ["p", "o"]).count() == 0
+
+
+def test_loads_at_the_same_time_get_ids_of_their_own(spark, scratch_dir):
+    table, counts = f"{scratch_dir}/logs", {batch: 10 + batch for batch in range(12)}
+    with ThreadPoolExecutor(12) as pool:
+        starts = dict(zip(counts, pool.map(lambda b: claim_ids(spark, table, b, counts[b]), counts)))
+    taken = [i for b, start in starts.items() for i in range(start, start + counts[b])]
+    assert sorted(taken) == list(range(sum(counts.values())))
+    assert {b: claim_ids(spark, table, b, counts[b]) for b in counts} == starts
+    assert claim_ids(spark, table, 3, 100) == sum(counts.values())
+
+
+def test_slices_hold_without_reused_exchanges(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(5000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7919 % 5003).alias("v"))
+        got = {r.g: (r.n, r.p50, r.p99) for r in exact_percentiles(df, "g", "v", [50, 99]).collect()}
+        gaps = {(r.gap_start, r.gap_end) for r in offset_gaps(spark.range(0, 5000, 2).select(F.lit(1).alias("msg_partition"), F.col("id").alias("msg_offset"))).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    values = {g: [i * 7919 % 5003 for i in range(g, 5000, 2)] for g in (0, 1)}
+    assert got == {g: (2500, nearest_rank(v, 50), nearest_rank(v, 99)) for g, v in values.items()}
+    assert gaps == {(i, i) for i in range(1, 4998, 2)}
+
+
 def test_top_k_with_ties_matches_brute_force(spark):
     counts = [("a", 9), ("b", 9), ("c", 7), ("d", 5), ("e", 5), ("f", 5), ("g", 1)]
     df = spark.createDataFrame(counts, "s string, n bigint")
