@@ -23,6 +23,7 @@ from feedline.plans import log_feed as LF
 from feedline.plans import log_tree as LT
 from feedline.session import output_dir
 from feedline.sinks.log_ids import claim_ids
+from feedline.sinks.retention import ChunkedTable
 from feedline.sinks.spool import publish_to_spool
 from feedline.sinks.tables import (
     CSV_EXACT,
@@ -88,6 +89,22 @@ def logs_range_read(spark: SparkSession, tables_dir: str, start: str = DEFAULT_R
     return _logs_with_map(read_time_range(spark, out, "processed", start, end, schema=stored.schema)).select(*L.LOGS_TABLE_COLUMNS)
 
 
+def logs_table_retention(
+    spark: SparkSession, tables_dir: str, keep_days: int = 30, batches: int = 4, out_dir: str | None = None
+) -> DataFrame:
+    """Fill the logs table in several batches, expire its old chunks and merge its small files; return what is left."""
+    out = output_dir(spark, "logs_table_retention", out_dir)
+    table = ChunkedTable(spark, out, "processed", sort_within=["id", "processed"])
+    rows = log_table_rows(spark, tables_dir).persist()
+    for batch in range(batches):
+        table.append(rows.where(F.col("id") % batches == batch), batch)
+    rows.unpersist()
+    table.expire(keep_days)
+    table.merge_files()
+    table.free_storage()
+    return _logs_with_map(table.read()).select("chunk", *L.LOGS_TABLE_COLUMNS)
+
+
 def crimes_latest_version(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current version of each incident as a table keyed by id and read it back."""
     out = output_dir(spark, "crimes_latest_version", out_dir)
