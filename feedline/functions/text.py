@@ -16,11 +16,6 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def message_text(value: Column) -> Column:
-    """Decoded message body, or the null-body text when the value is null."""
-    return F.coalesce(utf8_text(value), F.lit(NULL_BODY_TEXT))
-
-
 def is_utf8(value: Column) -> Column:
     """True when a binary column holds valid UTF-8 (null stays null)."""
     return F.is_valid_utf8(value.cast("string"))

@@ -9,6 +9,8 @@ DataFrames and keeps the whole parse inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,10 @@ WARD_DEFAULT = -1
 COORDINATE_DEFAULT = 0.0
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
+# Spellings of arrest and domestic that are read as true or false, whatever their case.
+BOOLEAN_WORDS = {"true": True, "false": False}
+LENIENT_BOOLEAN_WORDS = BOOLEAN_WORDS | {"y": True, "yes": True, "t": True, "1": True, "n": False, "no": False, "f": False, "0": False}
+
 INT_TEXT = r"\A[+-]?[0-9]+\z"
 DOUBLE_TEXT = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
@@ -78,9 +84,11 @@ def _strict_int(text: Column) -> Column:
     return F.when(text.rlike(INT_TEXT), text.try_cast("int"))
 
 
-def _strict_bool(text: Column) -> Column:
+def _strict_bool(text: Column, words: Mapping[str, bool]) -> Column:
     low = F.lower(text)
-    return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+    return F.when(low.isin([w for w, value in words.items() if value]), F.lit(True)).when(
+        low.isin([w for w, value in words.items() if not value]), F.lit(False)
+    )
 
 
 def _strict_double(text: Column) -> Column:
@@ -88,7 +96,8 @@ def _strict_double(text: Column) -> Column:
 
 
 def parse_crime_lines(
-    df: DataFrame, line_col: str = "line", now: Column | None = None, *, location_from: str = "location"
+    df: DataFrame, line_col: str = "line", now: Column | None = None, *, location_from: str = "location",
+    boolean_words: Mapping[str, bool] = BOOLEAN_WORDS,
 ) -> DataFrame:
     """Add the 22 typed crime columns, ``date_defaulted``, ``created_at`` and ``reject_reason``.
 
@@ -97,7 +106,8 @@ def parse_crime_lines(
     current time.  Typed columns are null on rejected rows.  By default
     ``location`` holds the parsed location field; ``location_from=
     "location_description"`` stores the location description there instead,
-    as older loads of the crimes table did.
+    as older loads of the crimes table did.  ``boolean_words`` are the lower-case
+    spellings accepted for ``arrest`` and ``domestic``.
     """
     now = as_utc_ntz(F.current_timestamp()) if now is None else now
     line = F.col(line_col)
@@ -109,8 +119,8 @@ def parse_crime_lines(
 
     checked = {
         "id": _strict_int(f("id")),
-        "arrest": _strict_bool(f("arrest")),
-        "domestic": _strict_bool(f("domestic")),
+        "arrest": _strict_bool(f("arrest"), boolean_words),
+        "domestic": _strict_bool(f("domestic"), boolean_words),
         "year": _strict_int(f("year")),
         "updated_on": parse_us_time(f("updated_on")),
         "ward": F.coalesce(_strict_int(f("ward")), F.lit(WARD_DEFAULT)),

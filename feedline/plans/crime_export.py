@@ -14,7 +14,7 @@ HEADER_PREFIX = "ID,Case Number,"
 REPLAY_PASSES = 9
 
 
-def _now(now) -> Column:
+def clock(now) -> Column:
     return as_utc_ntz(F.current_timestamp()) if now is None else F.lit(now).cast("timestamp_ntz")
 
 
@@ -22,7 +22,7 @@ def export_records(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     """Every export line parsed as one crime message, with ``now`` as the clock."""
     use_utc(spark)
     lines = read_table(spark, tables_dir, "crime_export").select("file_name", "line_no", "line")
-    return C.parse_crime_lines(lines, "line", _now(now))
+    return C.parse_crime_lines(lines, "line", clock(now))
 
 
 def crimes_archive_backfill(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
@@ -31,12 +31,6 @@ def crimes_archive_backfill(spark: SparkSession, tables_dir: str, now=None) -> D
     return recs.select("file_name", "line_no", *C.CRIMES_TABLE_COLUMNS)
 
 
-def archive_dead_letters(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    """Rejected export lines (headers and empty lines included) as failures rows."""
-    recs = C.rejected(export_records(spark, tables_dir, now))
-    return recs.select("file_name", "line_no", F.col("line").alias("failure"), "created_at")
-
-
 def crime_export_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: lines, header lines, empty lines, rejected lines, header first."""
     recs = export_records(spark, tables_dir)
@@ -80,7 +74,7 @@ def crime_replay_equivalence(spark: SparkSession, tables_dir: str, now=None) ->
     use_utc(spark)
     msgs = replay_crime_archive(spark, tables_dir).select(utf8_text(F.col("value")).alias("line"))
     texts = msgs.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
-    recs = C.accepted(C.parse_crime_lines(texts, "line", _now(now)))
+    recs = C.accepted(C.parse_crime_lines(texts, "line", clock(now)))
     return recs.select("line", "copies", "id", "district", "updated_on")
 
 
@@ -97,4 +91,4 @@ def archive_file_records(spark: SparkSession, paths, now=None) -> DataFrame:
     from feedline.sources.archives import read_archive_lines
 
     use_utc(spark)
-    return C.parse_crime_lines(read_archive_lines(spark, paths), "line", _now(now))
+    return C.parse_crime_lines(read_archive_lines(spark, paths), "line", clock(now))

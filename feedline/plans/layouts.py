@@ -21,7 +21,8 @@ from feedline.plans import crime_export as E
 from feedline.plans import crime_feed as CF
 from feedline.plans import log_feed as LF
 from feedline.plans import log_tree as LT
-from feedline.session import output_dir
+from feedline.session import output_dir, use_utc
+from feedline.sinks.by_source import loaded_sources, read_sources, replace_sources
 from feedline.sinks.log_ids import claim_ids
 from feedline.sinks.retention import ChunkedTable
 from feedline.sinks.spool import publish_to_spool
@@ -32,12 +33,12 @@ from feedline.sinks.tables import (
     load_id,
     read_back,
     read_time_range,
-    replace_partitions,
     write_batch,
     write_csv_folder,
     write_keyed,
     write_time_partitioned,
 )
+from feedline.sources.archives import list_archives, read_archive_lines
 from feedline.sources.messages import MESSAGE_KEY
 
 # Default range for the range-read jobs: four weeks that straddle chunk edges.
@@ -130,19 +131,58 @@ def log_dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def crimes_archive_backfill(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
-    """Load the export files into crimes and failures tables, one partition per file.
+    """Load the export files into crimes and failures tables.
 
-    Reloading a file replaces that file's partition, so rerunning the same
-    files adds no rows.  Returns the crimes rows with their source line keys.
+    Reloading a file replaces its rows in both tables, so rerunning the same
+    files adds no rows and a corrected file leaves none of its old ones.
+    Returns the crimes rows with their source line keys.
     """
     out = output_dir(spark, "crimes_archive_backfill", out_dir)
     recs = E.export_records(spark, tables_dir, now).persist()
-    crimes = C.accepted(recs).select("file_name", "line_no", *C.CRIMES_TABLE_COLUMNS)
-    replace_partitions(crimes, f"{out}/crimes", ["file_name"])
-    replace_partitions(C.rejected(recs).select("file_name", "line_no", F.col("line").alias("failure"), "created_at"),
-                       f"{out}/failures", ["file_name"])
+    tables = _crimes_and_failures(recs, ["file_name", "line_no"])
+    replace_sources(tables, out, recs.select("file_name").distinct(), ["file_name"])
     recs.unpersist()
-    return read_back(crimes, f"{out}/crimes").select("file_name", "line_no", *C.CRIMES_TABLE_COLUMNS)
+    return read_sources(spark, out, "crimes", ["file_name"], tables["crimes"].schema)
+
+
+def _crimes_and_failures(recs: DataFrame, line_key: list[str]) -> dict[str, DataFrame]:
+    return {
+        "crimes": C.accepted(recs).select(*line_key, *C.CRIMES_TABLE_COLUMNS),
+        "failures": C.rejected(recs).select(*line_key, F.col("line").alias("failure"), "created_at"),
+    }
+
+
+def refresh_crime_archives(spark: SparkSession, root: str, out: str, now=None) -> DataFrame:
+    """Load the new and changed export archives of a folder tree into crimes and failures tables.
+
+    An archive counts as changed when its size or modification time has.  Its
+    rows then replace its old ones in both tables; archives that are gone lose
+    theirs.  Returns both tables: ``archive`` (path below ``root``), ``line_no``,
+    ``failure`` (the rejected line, null on accepted ones) and the crimes columns.
+    """
+    use_utc(spark)
+    files, known = list_archives(spark, root), loaded_sources(spark, out, ["archive"])
+    changed, noted = files, ["archive", "modified", "size"]
+    if known is not None:
+        changed = files.join(known.select(noted), noted, "left_anti")
+    changed = changed.persist()
+    sources = changed.select(noted)
+    if known is not None:
+        gone = known.where("size IS NOT NULL").join(files, "archive", "left_anti")
+        sources = sources.unionByName(gone.select("archive"), allowMissingColumns=True)
+    locations = [row.location for row in changed.select("location").collect()]  # one per archive
+    names = changed.select("path", "archive")
+    lines = read_archive_lines(spark, locations).join(names, "path") if locations else names.select(
+        "archive", F.lit(0).cast("long").alias("line_no"), F.lit("").alias("line"))
+    recs = C.parse_crime_lines(lines.select("archive", "line_no", "line"), "line", E.clock(now)).persist()
+    tables = _crimes_and_failures(recs, ["archive", "line_no"])
+    if known is None or sources.limit(1).count():
+        replace_sources(tables, out, sources, ["archive"])
+    recs.unpersist()
+    changed.unpersist()
+    crimes, failures = (read_sources(spark, out, name, ["archive"], rows.schema) for name, rows in tables.items())
+    both = crimes.unionByName(failures, allowMissingColumns=True)
+    return both.select("archive", "line_no", "failure", *C.CRIMES_TABLE_COLUMNS)
 
 
 def district_totals_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -177,20 +177,6 @@ def write_jdbc(
     writer.jdbc(url, table, properties=properties or {})
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
-
-    Other partitions of the table stay as they are, so reloading one source
-    file (one partition) twice leaves one copy of its rows.
-    """
-    (
-        few_files(df, *partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def list_versions(spark: SparkSession, path: str, prefix: str = "version=") -> list[int]:
     """Numbers of the completely written ``<prefix><n>`` folders directly under ``path``.
 
