@@ -24,7 +24,8 @@ def components(links: DataFrame) -> DataFrame:
             return edges
         seen = tuple(state)
         both = edges.select(F.col("node").alias("u"), F.col("root").alias("v")).unionAll(edges.select("root", "node"))
-        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        # Saved, so that both sides of the join are plain shuffles and Spark can split the neighbours of a large node.
+        lowest = save_table(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "lowest")
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("node"), F.col("m").alias("root")).distinct()
         least = large.groupBy("node").agg(F.min("root").alias("m"))
         moved = large.join(least, "node").select(F.col("root").alias("node"), F.col("m").alias("root")).where("node <> root")

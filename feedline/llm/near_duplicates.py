@@ -1,10 +1,11 @@
 """Near-duplicate texts: word 5-grams with a Jaccard similarity of 0.8 or more.
 
-A forest of prefix tries over MinHash signatures finds candidates.  Texts that
-share a path of ``depth`` minima in any trie are candidates; the path starts
-long and is shortened until pairs at the threshold are found with the wanted
-recall.  A trie is a sorted list of paths, so equal paths are neighbours and
-are linked one to the next, never pair by pair.
+A forest of prefix tries over MinHash signatures finds candidates.  Each trie is
+the sorted list of all texts' signatures, ``LONGEST_PATH`` minima each, so texts
+that share a prefix of any length stand together.  Matches start with whole
+signatures and are shortened, minimum by minimum, until pairs at the threshold
+share a prefix in some trie with the wanted recall.  Texts under one such prefix
+are linked to the first of them, never pair by pair.
 
 Linked candidates are then compared exactly.  A large group is cut into blocks
 and every pair of blocks is one matrix product, which yields counts and links
@@ -31,13 +32,13 @@ TREES, LONGEST_PATH, RECALL = 24, 12, 0.995
 BLOCK_TEXTS, BLOCK_BYTES = 1024, 8 << 20
 _CHUNK = 1 << 16
 
-_SIGNED = "id long, f1 long, f2 long, bytes long, paths array<long>"
-_FOUND = "a long, b long, path long"
+_SIGNED = "id long, f1 long, f2 long, bytes long, signatures array<binary>"
+_FOUND = "a long, b long, prefix binary"
 _COMPARED = "node long, links long, head long"
 
 
 def path_length(trees: int = TREES, longest: int = LONGEST_PATH, similarity: float = THRESHOLD, recall: float = RECALL) -> int:
-    """The longest path that still finds ``recall`` of the pairs at ``similarity``."""
+    """How many minima of a signature must match: the most that still find ``recall`` of the pairs at ``similarity``."""
     depth = longest
     while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
         depth -= 1
@@ -77,7 +78,7 @@ def _sequence_prints(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray,
     return out[0], out[1]
 
 
-def _signer(trees: int, depth: int) -> Callable:
+def _signer(trees: int, depth: int = LONGEST_PATH) -> Callable:
     rng = np.random.default_rng(7)
     factors = rng.integers(0, 1 << 31, trees * depth, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     masks = rng.integers(0, 1 << 32, trees * depth, dtype=np.uint32)
@@ -91,8 +92,8 @@ def _signer(trees: int, depth: int) -> Callable:
             np.minimum.reduceat(scratch, starts, out=out[i])
         return out
 
-    def paths_of(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Texts with shingles, and for each its path in every trie."""
+    def signatures_of(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Texts with shingles, and for each its signature in every trie as bytes that sort."""
         starts = np.flatnonzero(np.diff(owners, prepend=-1))
         high = (values >> np.uint64(32)).astype(np.uint32)
         parts, at = [], 0
@@ -101,69 +102,78 @@ def _signer(trees: int, depth: int) -> Callable:
             end = starts[upto] if upto < len(starts) else len(values)
             parts.append(minima(high[starts[at] : end], starts[at:upto] - starts[at]))
             at = upto
-        found = np.concatenate(parts, axis=1).reshape(trees, depth, len(starts)).astype(np.uint64)
-        paths = np.repeat(np.arange(1, trees + 1, dtype=np.uint64)[:, None], len(starts), axis=1)
-        for level in range(depth):
-            paths = mixed(paths * np.uint64(0x9E3779B97F4A7C15) + found[:, level])
-        return owners[starts], paths.T
+        # The lower half of a minimum tells it apart well enough.
+        found = np.concatenate(parts, axis=1).astype(">u2").reshape(trees, depth, len(starts))
+        out = np.empty((len(starts), trees, 1 + 2 * depth), dtype=np.uint8)
+        out[:, :, 0] = np.arange(trees)
+        out[:, :, 1:] = np.ascontiguousarray(found.transpose(2, 0, 1)).view(np.uint8).reshape(len(starts), trees, 2 * depth)
+        return owners[starts], out
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, owners, words = shingles(batch["text"])
             if not len(values):
                 continue
-            texts, paths = paths_of(values, owners)
+            texts, signatures = signatures_of(values, owners)
             f1, f2 = _sequence_prints(words.hashes(lower=True), words.first)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(paths).view(np.int64).ravel()), trees)
+            flat = pa.Array.from_buffers(pa.binary(1 + 2 * depth), trees * len(texts), [None, pa.py_buffer(signatures)]).cast(pa.binary())
+            lists = pa.FixedSizeListArray.from_arrays(flat, trees)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(pa.array(texts)), pa.array(f1[texts].view(np.int64)), pa.array(f2[texts].view(np.int64)),
-                 pa.array(np.diff(words.offsets)[texts]), lists.cast(pa.list_(pa.int64()))],
-                names=["id", "f1", "f2", "bytes", "paths"],
+                 pa.array(np.diff(words.offsets)[texts]), lists.cast(pa.list_(pa.binary()))],
+                names=["id", "f1", "f2", "bytes", "signatures"],
             )
 
     return sign
 
 
-def _link_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link texts with equal paths in a sorted partition to the first of them.
+def _linker(depth: int) -> Callable:
+    width = 1 + 2 * depth
 
-    The first and the last path of the partition may go on in another one, so
-    their first text is returned with the path itself.
-    """
-    head, path, started = None, None, False
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        paths, nodes = batch["path"].to_numpy(), batch["node"].to_numpy()
-        new = np.ones(len(paths), dtype=bool)
-        new[1:] = paths[1:] != paths[:-1]
-        new[0] = path is None or paths[0] != path
-        run = np.cumsum(new) - 1 + (not new[0])
-        heads = nodes[new] if new[0] else np.concatenate([[head], nodes[new]])
-        own = heads[run]
-        linked = np.flatnonzero(nodes != own)
-        yield _edges(nodes[linked], own[linked], None)
-        if not started:
-            yield _edges(nodes[:1], nodes[:1], paths[:1])
-            started = True
-        head, path = own[-1], paths[-1]
-    if started:
-        yield _edges(np.array([head]), np.array([head]), np.array([path]))
-
-
-def _edges(a: np.ndarray, b: np.ndarray, path: np.ndarray | None) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.nulls(len(a), pa.int64()) if path is None else pa.array(path)], names=["a", "b", "path"])
-
-
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """Links (a, b) between ``node``s that share one of their ``paths``."""
-    rows = texts.select(F.explode("paths").alias("path"), "node")
-    ordered = rows.repartitionByRange("path", "node").sortWithinPartitions("path", "node")
-    found = save_table(ordered.mapInArrow(_link_neighbours, _FOUND), "path-links")
-    ends = found.where("path is not null")  # two rows per partition
-    first = ends.groupBy("path").agg(F.min("a").alias("b"))
-    across = ends.select("a", "path").join(F.broadcast(first), "path").select("a", "b")
-    return found.where("path is null").select("a", "b").unionAll(across)
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Link texts under one prefix in a sorted partition to the first of them.
+
+        The first and the last prefix of the partition may go on in another one,
+        so their first text is returned with the prefix itself.
+        """
+        head, last, started = None, None, False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            nodes, signatures = batch["node"].to_numpy(), batch["signature"].cast(pa.binary(1 + 2 * LONGEST_PATH))
+            prefixes = np.frombuffer(signatures.buffers()[1], dtype=np.uint8).reshape(-1, 1 + 2 * LONGEST_PATH)
+            prefixes = prefixes[signatures.offset : signatures.offset + len(nodes), :width]
+            new = np.ones(len(nodes), dtype=bool)
+            new[1:] = (prefixes[1:] != prefixes[:-1]).any(axis=1)
+            new[0] = prefixes[0].tobytes() != last
+            run = np.cumsum(new) - 1 + (not new[0])
+            heads = nodes[new] if new[0] else np.concatenate([[head], nodes[new]])
+            own = heads[run]
+            linked = np.flatnonzero(nodes != own)
+            yield _edges(nodes[linked], own[linked], None)
+            if not started:
+                yield _edges(nodes[:1], nodes[:1], prefixes[0].tobytes())
+                started = True
+            head, last = own[-1], prefixes[-1].tobytes()
+        if started:
+            yield _edges(np.array([head]), np.array([head]), last)
+
+    return link
+
+
+def _edges(a: np.ndarray, b: np.ndarray, prefix: bytes | None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([prefix] * len(a), pa.binary())], names=["a", "b", "prefix"])
+
+
+def candidate_links(texts: DataFrame, depth: int) -> DataFrame:
+    """Links (a, b) between ``node``s whose ``signatures`` share ``depth`` minima in some trie."""
+    rows = texts.select(F.explode("signatures").alias("signature"), "node")
+    ordered = rows.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
+    found = save_table(ordered.mapInArrow(_linker(depth), _FOUND), "prefix-links")
+    ends = found.where("prefix is not null")  # two rows per partition
+    first = ends.groupBy("prefix").agg(F.min("a").alias("b"))
+    across = ends.select("a", "prefix").join(F.broadcast(first), "prefix").select("a", "b")
+    return found.where("prefix is null").select("a", "b").unionAll(across)
 
 
 def _overlaps(texts: pa.Array) -> np.ndarray:
@@ -238,13 +248,12 @@ def near_duplicate_classes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     bounded_batches(spark)
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), whole_text(text_col).alias("text"))
-    depth = path_length(similarity=threshold)
-    signed = save_table(rows.where("id is not null").mapInArrow(_signer(TREES, depth), _SIGNED), "signatures")
+    signed = save_table(rows.where("id is not null").mapInArrow(_signer(TREES), _SIGNED), "signatures")
     # Texts with the same words are one node from here on, however many there are.
-    first = F.min(F.struct("id", "bytes", "paths")).alias("first")
+    first = F.min(F.struct("id", "bytes", "signatures")).alias("first")
     grouped = signed.groupBy("f1", "f2").agg(first, F.countDistinct("id").alias("copies"))
-    nodes = save_table(grouped.select("f1", "f2", F.col("first.id").alias("node"), "first.bytes", "first.paths", "copies"), "distinct-texts")
-    roots = components(candidate_links(nodes))
+    nodes = save_table(grouped.select("f1", "f2", F.col("first.id").alias("node"), "first.bytes", "first.signatures", "copies"), "distinct-texts")
+    roots = components(candidate_links(nodes, path_length(similarity=threshold)))
     every = roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())
     members = every.join(nodes.select("node", "bytes", "copies"), "node")
     sizes = members.groupBy("root").agg(

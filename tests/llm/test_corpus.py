@@ -114,6 +114,23 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_pairs_at_the_threshold_share_a_prefix(spark):
+    rng = random.Random(12)
+    rows, similar = [], 0
+    for pair in range(300):  # texts of 200 words that differ in a few places
+        text = [f"w{rng.randrange(5000)}" for _ in range(200)]
+        near = list(text)
+        for at in rng.sample(range(5, 195), 4):
+            near[at] = "changed"
+        a, b = ({tuple(w[k : k + 5]) for k in range(196)} for w in (text, near))
+        similar += len(a & b) / len(a | b) >= 0.8
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(near))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).where("n_links > 0").count()
+    assert similar > 200 and 0.99 * similar <= found / 2 <= similar
+    depths = [near_duplicates.path_length(recall=r) for r in (0.5, 0.9, 0.995, 0.99999)]
+    assert depths == sorted(depths, reverse=True) and len(set(depths)) > 2
+
+
 def test_repeated_spans(docs):
     seen, want = set(), {}
     for i, t in enumerate(TEXTS):
