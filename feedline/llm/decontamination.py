@@ -89,7 +89,11 @@ class PassageIndex:
         for item, text in items:
             whole = folded(np.frombuffer(text.encode(), dtype=np.uint8))[0]
             wholes.append((item, whole[:-1] if len(whole) and whole[-1] == 0x20 else whole))
+        #: Texts too short for a q-gram, by their bytes.
+        self.short: dict[bytes, list[int]] = {}
         for item, whole in wholes:
+            if 0 < len(whole) < GRAM:
+                self.short.setdefault(whole.tobytes(), []).append(item)
             edges = np.linspace(0, len(whole), max(1, round(len(whole) / PIECE_BYTES)) + 1).astype(int).tolist()
             cuts += [(item, whole, a, b) for a, b in zip(edges, edges[1:], strict=False) if b - a >= GRAM]
         self.pieces = len(cuts)
@@ -182,6 +186,15 @@ class PassageIndex:
         return best
 
 
+    def short_documents(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[tuple[int, int], tuple[int, int, int, int]]]:
+        """Documents that consist of one of the short texts, in the form of ``search``."""
+        for doc in np.flatnonzero(np.diff(bounds) <= GRAM + 1).tolist() if self.short else ():
+            own = text[bounds[doc] : bounds[doc + 1]].tobytes()
+            start = int(bounds[doc]) + len(own) - len(own.lstrip(b" "))
+            for item in self.short.get(own.strip(b" "), ()):
+                yield (doc, item), (0, start, start + len(own.strip(b" ")), 0)
+
+
 def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PassageIndex(items, edit_share)
@@ -189,7 +202,7 @@ def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable:
             words = split_words(batch["text"])
             text, source = folded(words.data)
             bounds = np.searchsorted(source, words.offsets)
-            best = index.search(text, bounds)
+            best = index.search(text, bounds) | dict(index.short_documents(text, bounds))
             if not best:
                 continue
             ids, rows = batch["id"], []
@@ -214,9 +227,10 @@ def benchmark_passages(
     Columns: ``id_col``, ``item_col``, ``start`` and ``end`` of the best match
     (code points) and ``edits``.  Case, punctuation and spacing do not count
     as edits.  The benchmark is taken in blocks of bounded size, one pass over
-    the documents each.  Null texts hold and match nothing, and neither do
-    benchmark texts of fewer than ten letters; documents in which nothing is
-    found have no row.
+    the documents each.  A benchmark text of fewer than ten bytes is found only
+    where it is the whole document.  Null texts hold and match nothing, and neither
+    do texts without letters or digits; documents in which nothing is found have
+    no row; repeated rows each have their own.
     """
     spark = docs.sparkSession
     bounded_batches(spark)

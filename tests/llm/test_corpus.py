@@ -178,6 +178,15 @@ def test_neighbouring_short_copies_of_a_benchmark_text(spark):
     assert [(r.item_id, r.edits) for r in got if r.doc_id >= 10] == [(1, 2)]
 
 
+def test_short_benchmark_texts_match_whole_documents(spark):
+    docs = spark.createDataFrame([(1, "word"), (2, " É two!\n"), (3, "é two three"), (4, ""), (5, None), (6, "...")], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(7, "é, TWO"), (8, "!"), (9, "é two")], "item_id long, text string")
+    got = decontamination.benchmark_passages(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in got) == [(2, 7, 1, 6, 0), (2, 9, 1, 6, 0)]
+    assert decontamination.benchmark_passages(docs.limit(0), benchmark).count() == 0
+    assert decontamination.benchmark_passages(docs, benchmark.limit(0)).count() == 0
+
+
 def test_excerpts_of_benchmark_texts(spark):
     rng = random.Random(6)
     say = lambda n: " ".join("".join(rng.choice("abcdefghijklm") for _ in range(rng.randint(2, 9))) for _ in range(n))[:n]
