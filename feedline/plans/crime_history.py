@@ -42,6 +42,14 @@ def _cell(value: Column, width: float) -> Column:
     return F.floor(F.greatest(F.least(value / F.lit(width), F.lit(1e15)), F.lit(-1e15)))
 
 
+def placed_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, primary_type, date, x, y`` of current incidents with a date and a place of their own."""
+    cur = CF.current_versions(spark, tables_dir, extra=["date_defaulted"])
+    x, y = F.col("x_coordinate"), F.col("y_coordinate")
+    placed = cur.where(~F.col("date_defaulted") & (x != 0.0) & (y != 0.0) & CF.finite(x) & CF.finite(y))
+    return placed.select("id", "primary_type", "date", x.alias("x"), y.alias("y"))
+
+
 def crime_near_repeats(spark: SparkSession, tables_dir: str, max_feet: float = 1000.0, max_days: int = 14) -> DataFrame:
     """Incidents that follow an earlier one of the same type close by and within days.
 
@@ -51,10 +59,7 @@ def crime_near_repeats(spark: SparkSession, tables_dir: str, max_feet: float = 1
     not one per pair of incidents; a window holds two ranges of seconds at most.
     """
     ensure_checkpoint_dir(spark)
-    cur = CF.current_versions(spark, tables_dir, extra=["date_defaulted"])
-    x, y = F.col("x_coordinate"), F.col("y_coordinate")
-    placed = cur.where(~F.col("date_defaulted") & (x != 0.0) & (y != 0.0) & CF.finite(x) & CF.finite(y))
-    incidents = placed.select("id", "primary_type", "date", x.alias("x"), y.alias("y"), epoch_micros(F.col("date")).alias("at")).checkpoint()
+    incidents = placed_incidents(spark, tables_dir).withColumn("at", epoch_micros(F.col("date"))).checkpoint()
     spot = ["primary_type", "x", "y"]
     counts = incidents.groupBy(*spot, "at").agg(F.count(F.lit(1)).alias("n"))
     places = incidents.select(*spot).distinct().withColumn("cx", _cell(F.col("x"), max_feet)).withColumn("cy", _cell(F.col("y"), max_feet))
