@@ -20,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedline.llm.tables import bounded_batches, save_table
+from feedline.llm.tables import bounded_batches
+from feedline.sinks.tables import save_table
 
 #: Turns in one matrix; longer conversations go on in another one with their node so far.
 COLUMNS = 16

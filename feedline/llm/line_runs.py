@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm.tables import save_table, whole_text
+from feedline.llm.tables import whole_text
+from feedline.sinks.tables import save_table
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -1,11 +1,11 @@
-"""Helpers shared by the corpus operators: small Arrow batches and saved tables."""
+"""Helpers shared by the corpus operators: small Arrow batches and whole texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.session import fresh_dir, read_table
+from feedline.session import read_table
 
 BATCH_ROWS = 512
 BATCH_BYTES = 2 << 20
@@ -21,17 +21,6 @@ def bounded_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def save_table(df: DataFrame, label: str, *, compression: str = "snappy") -> DataFrame:
-    """Write ``df`` to a new folder in the cluster's shared folder and read it back.
-
-    Later steps start from the files, so an executor lost afterwards costs no
-    recomputation, and nothing downstream evaluates ``df`` a second time.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def whole_text(name: str) -> Column:
     """The text column with null read as empty."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

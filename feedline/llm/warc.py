@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.shared_files import open_existing, open_new
-from feedline.llm.tables import bounded_batches, save_table
+from feedline.llm.tables import bounded_batches
 from feedline.session import fresh_dir
+from feedline.sinks.tables import save_table
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
@@ -107,7 +108,11 @@ def write_archives(pages: DataFrame, *, revisit_bytes: int = 1000, file_bytes: i
     rows = rows.withColumn("sha1", F.sha1(F.encode("html", "UTF-8")))
     large = F.octet_length("html") >= revisit_bytes
     newest = rows.where(large).groupBy("sha1").agg(F.max(F.struct("page_id", "url")).alias("newest"), F.count(F.lit(1)).alias("copies"))
-    marked = rows.join(newest.where("copies > 1"), "sha1", "left")
+    # Saved, so that it is either small enough to send to all tasks or a plain shuffle, whose hot payloads Spark splits.
+    copied = save_table(newest.where("copies > 1").select(F.col("sha1").alias("same"), "newest"), "copied-payloads")
+    # Small pages match nothing; their own numbers spread them.
+    key = F.when(large, F.col("sha1")).otherwise(F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    marked = rows.join(copied, key == F.col("same"), "left")
     original = F.when(~F.col("newest.page_id").eqNullSafe(F.col("page_id")), F.col("newest"))
     folder, date = fresh_dir(spark, "archives"), dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = marked.select("page_id", "url", "html", "sha1", original.alias("original")).mapInArrow(_writer(folder, date, file_bytes), _FILES)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from pyspark.sql import functions as F
 
 from feedline.llm import decontamination, exact_duplicates, jobs, line_runs, near_duplicates, packing, quality, repeated_spans, secret_scan, token_files, tokens, warc
 from feedline.llm.tokens import WordEncoder, read_tokenizer
@@ -264,6 +265,18 @@ def test_archives(spark):
         list(warc.read_records(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(b"no archive\n"))))))
 
 
+def test_archives_of_many_equal_pages(spark):
+    large, empty = "x" * 1000, None
+    rows = [(i, "u", large if i % 3 else empty) for i in range(3000)] + [(None, "u", large), (None, None, "small"), (9000, "u", "y" * 2000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("sha1", F.lit("another column")).withColumn("same", F.lit(1))
+    captures = warc.read_captures(warc.write_archives(pages), payloads=False)
+    got = sorted((-1 if r.page_id is None else r.page_id, r.record_type, r.refers_to) for r in captures.select("metadata.page_id", "capture.record_type", "metadata.refers_to").collect())
+    newest = max(i for i, _, html in rows if i is not None and html == large)
+    want = [(-1 if i is None else i, "revisit", newest) if html == large and i != newest else (-1 if i is None else i, "response", None) for i, _, html in rows]
+    assert got == sorted(want, key=lambda r: r[:2])
+    assert warc.write_archives(pages.limit(0)).count() == 0
+
+
 def test_secrets_in_configuration():
     # Invented credentials.
     text = "DB = 'q8Zr!t2Lw9xK'\nadmin_password = DB\npwd := changeme123\nname = 'Long-Value-77x'\ntoken: abc\napi_key=AB12cd34EF\n"
