@@ -98,6 +98,23 @@ def test_clearance_counts_current_versions(spark, sf001, crime_capture, scratch_
     assert rows_of(got) == rows_of(want)
 
 
+@pytest.fixture(scope="module")
+def table_folders(spark, sf001, tmp_path_factory):
+    """The captures as tables whose files stand in a folder."""
+    out = str(tmp_path_factory.mktemp("folders"))
+    for table in ("crime_feed", "log_feed"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{out}/{table}.parquet")
+    return out
+
+
+@pytest.mark.parametrize("job", [
+    stream_jobs.crime_daily_counts_stream,
+])
+def test_tables_may_be_folders_of_files(spark, sf001, table_folders, job):
+    got, want = (job(spark, tables) for tables in (table_folders, sf001))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+
+
 def test_ledger_knows_every_message(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(changes_sink, "MERGE_EVERY", 2)
     ledger, taken = f"{scratch_dir}/table/_taken", set()
