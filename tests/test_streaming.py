@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedline.operators import crimes as C
-from feedline.plans import crime_feed, layouts, log_feed, stream_jobs
+from feedline.plans import crime_feed, layouts, log_feed, redrive, stream_jobs
 from feedline.sinks import changes as changes_sink
 from feedline.sinks import offset_ledger as ledger_sink
 
@@ -110,6 +110,7 @@ def table_folders(spark, sf001, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     stream_jobs.crime_daily_counts_stream,
     stream_jobs.crimes_current_upsert_stream,
+    redrive.crime_failures_redrive,
 ])
 def test_tables_may_be_folders_of_files(spark, sf001, table_folders, job):
     got, want = (job(spark, tables) for tables in (table_folders, sf001))
