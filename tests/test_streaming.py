@@ -111,6 +111,7 @@ def table_folders(spark, sf001, tmp_path_factory):
     stream_jobs.crime_daily_counts_stream,
     stream_jobs.crimes_current_upsert_stream,
     redrive.crime_failures_redrive,
+    stream_jobs.crimes_stream_ingest,
 ])
 def test_tables_may_be_folders_of_files(spark, sf001, table_folders, job):
     got, want = (job(spark, tables) for tables in (table_folders, sf001))
