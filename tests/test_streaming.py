@@ -112,12 +112,26 @@ def table_folders(spark, sf001, tmp_path_factory):
     stream_jobs.crimes_current_upsert_stream,
     redrive.crime_failures_redrive,
     stream_jobs.crimes_stream_ingest,
+    stream_jobs.district_clearance_stream,
 ])
 def test_tables_may_be_folders_of_files(spark, sf001, table_folders, job):
     got, want = (job(spark, tables) for tables in (table_folders, sf001))
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
 
 
+def test_clearance_follows_incidents_over_batches(spark, scratch_dir):
+    """Made-up revisions of one incident, one batch each: a new one, a move, one that is late, the move again."""
+    line = ('1001,AB1,01/05/2020 11:30:00 PM,001XX N EXAMPLE ST,0486,BATTERY,SIMPLE,STREET,{},false,0111,{},42,32,08B,'
+            '1176000,1901000,2020,01/{}/2020 03:45:10 PM,41.88,-87.63,"(41.88, -87.63)"')
+    revisions = [("false", "001", 12, 0), ("true", "002", 14, 1), ("false", "003", 13, 2), ("true", "002", 14, 1)]
+    totals = []
+    for n, (arrest, district, day, offset) in enumerate(revisions):
+        row = spark.createDataFrame([(offset, 0, line.format(arrest, district, day).encode())], "msg_offset long, msg_partition int, value binary")
+        row.withColumn("msg_ts", F.lit("2024-01-01").cast("timestamp")).write.parquet(f"{scratch_dir}/crime_feed-{n}.parquet")
+        totals.append(rows_of(stream_jobs.district_clearance_stream(spark, scratch_dir, out_dir=f"{scratch_dir}/out")))
+    assert totals == [[("001", 1, 0, 42)], *[[("002", 1, 1, 42)]] * 3]
+
+
 def test_ledger_knows_every_message(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(changes_sink, "MERGE_EVERY", 2)
     ledger, taken = f"{scratch_dir}/table/_taken", set()
