@@ -115,6 +115,7 @@ def table_folders(spark, sf001, tmp_path_factory):
     stream_jobs.district_clearance_stream,
     stream_jobs.log_level_counts_stream,
     stream_jobs.logs_stream_ingest,
+    stream_jobs.running_district_totals,
 ])
 def test_tables_may_be_folders_of_files(spark, sf001, table_folders, job):
     got, want = (job(spark, tables) for tables in (table_folders, sf001))
