@@ -3,10 +3,13 @@
 import datetime as dt
 import gzip
 import json
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from feedline.functions.bytes_profile import profile_batch
 from feedline.functions.gzip_codec import gunzip_text, pack_text, unpack_payload
 from feedline.operators import logs as L
 
@@ -141,3 +144,15 @@ def test_small_payloads_that_unpack_to_gigabytes(spark):
     payloads = line.select(F.explode(F.array_repeat("payload", 2100)).alias("payload"))
     got = payloads.select(unpack_payload(F.col("payload")).alias("u")).agg(F.count("*"), F.sum(F.length("u.line")), F.count_if("u.truncated"))
     assert tuple(got.first()) == (2100, 2100 << 20, 0)
+
+
+def test_profiles_of_many_rows_take_little_memory():
+    rows = [None if i % 7 == 0 else [(i * j) % 256 - 128 for j in range(i % 90)] for i in range(12_000)]
+    payloads = pa.array([[5], *rows, []], pa.list_(pa.int8())).slice(1, len(rows))
+    tracemalloc.start()
+    got = profile_batch(payloads)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [None if m is None else dict(m) for m in got.to_pylist()] == [None if r is None else {str(k): n for k, n in Counter(r).items()} for r in rows]
+    assert peak < 10 << 20
+    assert profile_batch(payloads.slice(0, 0)).to_pylist() == []
