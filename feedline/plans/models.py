@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.functions.bytes_profile import all_byte_counts
 from feedline.functions.text import utf8_length
 from feedline.plans import crime_feed as CF
 from feedline.plans import log_feed as LF
@@ -157,8 +158,7 @@ def log_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float =
     """
     ensure_checkpoint_dir(spark)
     hour = F.date_trunc("hour", "ingested").alias("hour")
-    profile = F.transform(F.sequence(F.lit(-128), F.lit(127)), lambda b: F.coalesce(F.try_element_at("character_map", b.cast("string")), F.lit(0)))
-    lv = LF.leveled_logs(spark, tables_dir).withColumn("profile", profile)
+    lv = LF.leveled_logs(spark, tables_dir).withColumn("profile", all_byte_counts(F.col("character_map")))
     hours = lv.groupBy("source", hour).agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg(F.col("level").isin("ERROR", "FATAL").cast("double")).alias("error_share"),
@@ -173,7 +173,7 @@ def log_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float =
     compared = hours.join(usual, "source").withColumn("size", total("counts")).withColumn("share", F.col("size") / F.greatest(total("usual"), F.lit(1.0)))
     terms = F.zip_with("counts", "usual", lambda n, u: F.when(u > 0, F.pow(n - u * F.col("share"), F.lit(2.0)) / F.greatest(u * F.col("share"), F.lit(1e-9))).otherwise(0.0))
     shift = F.aggregate(terms, F.lit(0.0), lambda a, t: a + t) / F.greatest("size", F.lit(1.0))
-    hourly = compared.select("source", "hour", "lines", "error_share", "mean_bytes", shift.alias("profile_shift"))
+    hourly = compared.select("source", "hour", "lines", "error_share", "mean_bytes", shift.alias("profile_shift")).checkpoint()
     feats = ["lines", "error_share", "mean_bytes", "profile_shift"]
     stats = hourly.groupBy("source").agg(
         *[F.avg(F.col(c).cast("double")).alias(f"{c}_mean") for c in feats],

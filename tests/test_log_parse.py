@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from feedline.functions.bytes_profile import profile_batch
+from feedline.functions.bytes_profile import all_byte_counts, profile_batch
 from feedline.functions.gzip_codec import gunzip_text, pack_text, unpack_payload
 from feedline.operators import logs as L
 
@@ -156,3 +156,9 @@ def test_profiles_of_many_rows_take_little_memory():
     assert [None if m is None else dict(m) for m in got.to_pylist()] == [None if r is None else {str(k): n for k, n in Counter(r).items()} for r in rows]
     assert peak < 10 << 20
     assert profile_batch(payloads.slice(0, 0)).to_pylist() == []
+
+
+def test_all_byte_counts(spark):
+    rows = [({"-128": 2, "0": 1, "127": 3},), ({},), (None,)]
+    got = spark.createDataFrame(rows, "profile map<string,int>").select(all_byte_counts(F.col("profile"))).collect()
+    assert [r[0] for r in got] == [[2, *[0] * 127, 1, *[0] * 126, 3], [0] * 256, [0] * 256]
