@@ -12,7 +12,7 @@ from feedline.operators.versions import latest_versions
 from feedline.plans import crime_export as E
 from feedline.plans import crime_feed as CF
 from feedline.session import ensure_checkpoint_dir, output_dir
-from feedline.sinks.tables import load_id, read_back, write_batch
+from feedline.sinks.tables import load_id, read_back, save_table, write_batch
 from feedline.sources.messages import MESSAGE_KEY
 
 
@@ -50,40 +50,78 @@ def placed_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select("id", "primary_type", "date", x.alias("x"), y.alias("y"))
 
 
-def crime_near_repeats(spark: SparkSession, tables_dir: str, max_feet: float = 1000.0, max_days: int = 14) -> DataFrame:
-    """Incidents that follow an earlier one of the same type close by and within days.
+def _cells_around(places: DataFrame) -> DataFrame:
+    """Each row once for its own cell and once for each of the eight around it."""
+    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    spread = places.withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps))
+    return spread.withColumn("cx", F.col("cx") + F.col("dx")).withColumn("cy", F.col("cy") + F.col("dy")).drop("dx", "dy")
+
+
+def _near(max_feet: float) -> Column:
+    return (F.col("x") - F.col("qx")) ** 2 + (F.col("y") - F.col("qy")) ** 2 <= F.lit(float(max_feet) ** 2)
+
 
-    Incidents are first counted per type, place and second.  Places are paired
-    with the places around them, and each pair's counts are summed over a sliding time
-    range.  So a crowded place costs one row per second of its history,
-    not one per pair of incidents; a window holds two ranges of seconds at most.
+def _pairwise_forerunners(asked: DataFrame, seen: DataFrame, max_feet: float, reach: int) -> DataFrame:
+    """Counts of ``seen`` that precede each of ``asked``, compared one by one within a cell and period."""
+    seen = _cells_around(seen).select(
+        "primary_type", "cx", "cy", F.explode(F.array("period", F.col("period") + 1)).alias("period"),
+        F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("at").alias("seen_at"), "n",
+    )
+    before = F.col("seen_at").between(F.col("at") - reach, F.col("at") - 1)
+    pairs = asked.drop("n").join(seen, ["primary_type", "cx", "cy", "period"]).where(_near(max_feet) & before)
+    return pairs.select("primary_type", "x", "y", "at", F.col("n").alias("before"), F.col("seen_at").alias("last"))
+
+
+def _crowd_forerunners(counts: DataFrame, max_feet: float, reach: int) -> DataFrame:
+    """Counts of ``counts`` that precede each of them, summed over a sliding time range per pair of places.
+
+    A pair costs one row per second of both histories, not one per pair of seconds.
     """
-    ensure_checkpoint_dir(spark)
-    incidents = placed_incidents(spark, tables_dir).withColumn("at", epoch_micros(F.col("date"))).checkpoint()
     spot = ["primary_type", "x", "y"]
-    counts = incidents.groupBy(*spot, "at").agg(F.count(F.lit(1)).alias("n"))
-    places = incidents.select(*spot).distinct().withColumn("cx", _cell(F.col("x"), max_feet)).withColumn("cy", _cell(F.col("y"), max_feet))
-    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    around = (
-        places.select("primary_type", F.col("x").alias("qx"), F.col("y").alias("qy"), "cx", "cy")
-        .withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps))
-        .select("primary_type", "qx", "qy", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
+    stay = [*spot, "cx", "cy", "period"]
+    stays = counts.select(*stay).distinct()
+    around = _cells_around(stays).select(
+        "primary_type", "cx", "cy", F.col("x").alias("qx"), F.col("y").alias("qy"), F.explode(F.array("period", F.col("period") - 1)).alias("period"),
+        F.col("period").alias("asked"),
+    )
+    pairs = stays.join(around, ["primary_type", "cx", "cy", "period"]).where(_near(max_feet)).select(*spot, "period", "qx", "qy", "asked")
+    seen = pairs.join(counts, [*spot, "period"]).select(*spot, "qx", "qy", "asked", "at", "n")
+    asking = counts.select("primary_type", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("period").alias("asked"), "at")
+    asking = pairs.drop("period").distinct().join(asking, ["primary_type", "qx", "qy", "asked"])
+    asking = asking.select(*spot, "qx", "qy", "asked", "at", F.lit(None).cast("long").alias("n"))
+    range_before = Window.partitionBy(*spot, "qx", "qy", "asked").orderBy("at").rangeBetween(-reach, -1)
+    summed = seen.unionByName(asking).select(
+        "primary_type", F.col("qx").alias("x"), F.col("qy").alias("y"), "at", "n", F.sum("n").over(range_before).alias("before"),
+        F.max(F.when(F.col("n").isNotNull(), F.col("at"))).over(range_before).alias("last"),
     )
-    near = (F.col("x") - F.col("qx")) ** 2 + (F.col("y") - F.col("qy")) ** 2 <= F.lit(float(max_feet) ** 2)
-    pairs = places.join(around, ["primary_type", "cx", "cy"]).where(near).select(*spot, "qx", "qy").checkpoint()
+    return summed.where("n is null and before > 0").drop("n")
+
+
+def crime_near_repeats(
+    spark: SparkSession, tables_dir: str, max_feet: float = 1000.0, max_days: int = 14, crowd: int = 100
+) -> DataFrame:
+    """Incidents that follow an earlier one of the same type close by and within days.
+
+    Incidents are first counted per type, place and second, and compared within
+    cells of the map and periods of time.  Pairs are added up where they are
+    found, so what is shuffled grows with the incidents, not with their pairs.
+    Places with incidents at more than ``crowd`` different seconds of a period are
+    compared with each other by sums over a sliding time range instead.
+    """
     reach = max_days * MICROS_PER_DAY
-    period = F.floor(F.col("at") / F.lit(reach))
-    seen = pairs.join(counts, spot).select(*spot, "qx", "qy", "at", "n", F.explode(F.array(period, period + 1)).alias("period"))
-    asked = pairs.join(counts.select("primary_type", F.col("x").alias("qx"), F.col("y").alias("qy"), "at"), ["primary_type", "qx", "qy"])
-    asked = asked.select(*spot, "qx", "qy", "at", F.lit(None).cast("long").alias("n"), period.alias("period"))
-    range_before = Window.partitionBy(*spot, "qx", "qy", "period").orderBy("at").rangeBetween(-reach, -1)
+    incidents = save_table(placed_incidents(spark, tables_dir).withColumn("at", epoch_micros(F.col("date"))), "incidents")
+    spot = ["primary_type", "x", "y"]
+    seconds = incidents.groupBy(*spot, "at").agg(F.count(F.lit(1)).alias("n")).select(
+        "*", F.floor(F.col("at") / F.lit(reach)).alias("period"), _cell(F.col("x"), max_feet).alias("cx"), _cell(F.col("y"), max_feet).alias("cy")
+    )
+    in_period = F.count(F.lit(1)).over(Window.partitionBy(*spot, "period"))
+    marked = save_table(seconds.withColumn("crowded", in_period > crowd), "incident-seconds")
+    counts, single, crowded = (df.drop("crowded") for df in (marked, marked.where("not crowded"), marked.where("crowded")))
     found = (
-        seen.unionByName(asked)
-        .select("primary_type", "qx", "qy", "at", "n", F.sum("n").over(range_before).alias("before"),
-                F.max(F.when(F.col("n").isNotNull(), F.col("at"))).over(range_before).alias("last"))
-        .where("n is null and before > 0")
-        .groupBy("primary_type", F.col("qx").alias("x"), F.col("qy").alias("y"), "at")
-        .agg(F.sum("before").alias("forerunners"), F.max("last").alias("last"))
+        _pairwise_forerunners(counts, single, max_feet, reach)
+        .unionByName(_pairwise_forerunners(single, crowded, max_feet, reach))
+        .unionByName(_crowd_forerunners(crowded, max_feet, reach))
+        .groupBy(*spot, "at").agg(F.sum("before").alias("forerunners"), F.max("last").alias("last"))
     )
     return incidents.join(found, [*spot, "at"]).select(
         "id", "primary_type", "date", "forerunners", from_epoch_micros(F.col("last")).alias("last_forerunner")

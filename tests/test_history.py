@@ -70,6 +70,22 @@ def test_near_repeats_match_brute_force(spark, scratch_dir):
     assert got == want and len(got) > 50 and got[302][0] == 1
 
 
+def test_crowded_places_give_the_same_near_repeats(spark, scratch_dir):
+    """Made-up incidents at five places; from one that is compared singly to all of them as crowds."""
+    start = dt.datetime(2024, 1, 1)
+    spots = [(100 + 600 * (i % 5 if i % 3 else 0), start + dt.timedelta(hours=i * i * 7 % 960)) for i in range(120)]
+    lines = [incident(i, date=date.strftime("%m/%d/%Y %I:%M:%S %p"), x=str(x)) for i, (x, date) in enumerate(spots)]
+    tables = crime_feed_of(spark, scratch_dir, lines)
+    want = {}
+    for i, (x, date) in enumerate(spots):
+        before = [d for q, d in spots if abs(x - q) <= 1000 and dt.timedelta(0) < date - d <= dt.timedelta(days=14)]
+        if before:
+            want[i] = (len(before), max(before))
+    for crowd in (0, 5, 1000):
+        rows = crime_history.crime_near_repeats(spark, tables, crowd=crowd).collect()
+        assert {r.id: (r.forerunners, r.last_forerunner) for r in rows} == want and len(rows) == len(want) > 50
+
+
 def test_years_are_compared_over_archive_and_feed(spark, scratch_dir):
     archive = [incident(1, date="01/09/2023 01:00:00 AM"), incident(2, date="02/09/2023 01:00:00 AM"), incident(3, date="01/01/2023 01:00:00 AM"), "header"]
     spark.createDataFrame([("f.csv", i, text) for i, text in enumerate(archive, 1)], "file_name string, line_no bigint, line string").write.parquet(f"{scratch_dir}/crime_export.parquet")
