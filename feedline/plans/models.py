@@ -18,6 +18,7 @@ from feedline.functions.text import utf8_length
 from feedline.plans import crime_feed as CF
 from feedline.plans import log_feed as LF
 from feedline.session import ensure_checkpoint_dir
+from feedline.sinks.tables import save_table
 
 SEED = 42
 
@@ -116,15 +117,15 @@ def log_template_clusters(spark: SparkSession, tables_dir: str, max_values: int
     first fixed token (the one after a time, say); within a group, a token position holding more than
     ``max_values`` distinct tokens (estimated with HyperLogLog), or distinct
     tokens on more than half of the group's lines, is a variable and becomes
-    ``<*>``.  Equal masked lines are counted first, and only
-    per-(group, position) counts are aggregated, so no group of lines is ever
-    gathered in one task.
+    ``<*>``.  Equal masked lines are counted first and these counts are stored, so
+    each payload is unpacked once.  Only per-(group, position) counts are
+    aggregated, so no group of lines is ever gathered in one task.
     """
     acc = LF.accepted_logs(spark, tables_dir).select("source", "line")
     tok = acc.select(
         "source", F.split(F.trim(mask_line(F.col("line"))), r"\s+").alias("tokens")
     ).withColumn("tokens", F.when(F.col("tokens") == F.array(F.lit("")), F.array()).otherwise(F.col("tokens")))
-    tok = tok.groupBy("source", "tokens").agg(F.count(F.lit(1)).alias("lines"))
+    tok = save_table(tok.groupBy("source", "tokens").agg(F.count(F.lit(1)).alias("lines")), "masked-lines")
     fixed = F.filter("tokens", lambda t: ~t.contains("<"))
     tok = tok.withColumn("n_tokens", F.size("tokens")).withColumn("head", F.coalesce(F.try_element_at(fixed, F.lit(1)), F.lit("")))
     spread = (

@@ -52,6 +52,11 @@ def test_known_templates_are_found(spark, scratch_dir):
     assert got == {"<TS> login of <*> took <NUM> ms": 12, "<TS> disk <*> is full": 5, "<TS> cache was cleared now then": 5}
 
 
+def test_templates_are_mined_from_stored_counts(spark, sf0001):
+    plan = models.log_template_clusters(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unpack" not in plan
+
+
 def test_odd_hours_stand_out(spark, scratch_dir):
     usual = [("app", 3600 * h + i, f"INFO request {i} served", f"{h}-{i}") for h in range(30) for i in range(4)]
     busy = [("app", 3600 * 30 + i, f"INFO request {i % 4} served", f"busy-{i}") for i in range(60)]
