@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from feedline.functions.bytes_profile import all_byte_counts, profile_batch
+from feedline.functions.bytes_profile import RUN_ROWS, all_byte_counts, profile_batch, profile_runs
 from feedline.functions.gzip_codec import gunzip_text, pack_text, unpack_payload
 from feedline.operators import logs as L
 
@@ -146,6 +146,13 @@ def test_small_payloads_that_unpack_to_gigabytes(spark):
     assert tuple(got.first()) == (2100, 2100 << 20, 0)
 
 
+def test_profiles_are_handed_back_in_short_runs():
+    payloads = pa.array([[i % 5, 1] for i in range(2 * RUN_ROWS + 1)], pa.list_(pa.int8()))
+    parts = list(profile_runs(payloads))
+    assert [len(part) for part in parts] == [RUN_ROWS, RUN_ROWS, 1]
+    assert pa.concat_arrays(parts).to_pylist() == profile_batch(payloads).to_pylist()
+
+
 def test_profiles_of_many_rows_take_little_memory():
     rows = [None if i % 7 == 0 else [(i * j) % 256 - 128 for j in range(i % 90)] for i in range(12_000)]
     payloads = pa.array([[5], *rows, []], pa.list_(pa.int8())).slice(1, len(rows))
