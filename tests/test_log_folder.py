@@ -2,11 +2,14 @@
 
 import os
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from feedline.plans import layouts
-from feedline.sources.log_tree import read_folder_lines
+from feedline.sources.log_tree import _lines_from, read_folder_lines
 
 FILES = {
     "a/x.log": b"one\r\ntwo\rthree\n\nlast \xe9",
@@ -62,3 +65,8 @@ def test_backfills_go_on_with_the_ids(spark, scratch_dir):
     assert load("one", 3) == [1, 2, 3]
     assert load("two", 2) == [1, 2, 3, 4, 5]
     assert load("two", 2) == [1, 2, 3, 4, 5]
+
+
+def test_workers_need_not_have_the_package(scratch_dir):
+    load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(_lines_from), cwd=scratch_dir, check=True)
